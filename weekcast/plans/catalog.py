@@ -1,0 +1,22 @@
+"""Jobs that have a DuckDB statement of their result, with the key that identifies a row.
+
+Used by the test suite to compare each job with its reference query on real tables.
+"""
+
+from weekcast.plans import cleaning as c
+
+ORACLE_CASES = {
+    "duplicate_key_report": (c.duplicate_key_report, c.DUPLICATE_KEY_REPORT_SQL, ["district_id", "week_start_date"]),
+    "coerce_numeric_values": (
+        lambda s, d: c.coerce_numeric_values(s, d, report=False), c.COERCE_NUMERIC_VALUES_SQL,
+        ["district_id", "week_start_date"],
+    ),
+    "eligible_series": (c.eligible_series, c.ELIGIBLE_SERIES_SQL, ["district_id"]),
+    "forward_fill": (c.forward_fill, c.FORWARD_FILL_SQL, ["district_id", "week_start_date"]),
+    "fill_both_ways": (c.fill_both_ways, c.FILL_BOTH_WAYS_SQL, ["district_id", "week_start_date"]),
+    "impute_training_median": (c.impute_training_median, c.IMPUTE_TRAINING_MEDIAN_SQL, ["district_id", "week_start_date"]),
+    "replace_non_finite": (c.replace_non_finite, c.REPLACE_NON_FINITE_SQL, ["district_id", "week_start_date", "received_at"]),
+    "fill_warmup_forecasts": (c.fill_warmup_forecasts, c.FILL_WARMUP_FORECASTS_SQL, ["slot_id"]),
+    "series_counts": (c.series_counts, c.SERIES_COUNTS_SQL, ["district_id"]),
+    "distinct_series": (c.distinct_series, c.DISTINCT_SERIES_SQL, ["district_id"]),
+}
