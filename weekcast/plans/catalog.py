@@ -20,3 +20,27 @@ ORACLE_CASES = {
     "series_counts": (c.series_counts, c.SERIES_COUNTS_SQL, ["district_id"]),
     "distinct_series": (c.distinct_series, c.DISTINCT_SERIES_SQL, ["district_id"]),
 }
+
+from weekcast.plans import joining as j
+from weekcast.plans import profiling as p
+
+K = ["district_id", "week_start_date"]
+ORACLE_CASES.update({
+    "join_labels": (j.join_labels, j.JOIN_LABELS_SQL, K),
+    "natural_join_panels": (j.natural_join_panels, j.NATURAL_JOIN_PANELS_SQL, K),
+    "align_to_template": (j.align_to_template, j.ALIGN_TO_TEMPLATE_SQL, ["slot_id"]),
+    "join_by_position": (j.join_by_position, j.JOIN_BY_POSITION_SQL, ["slot_id"]),
+    "union_forecasts": (j.union_forecasts, j.UNION_FORECASTS_SQL, ["slot_id", "source"]),
+    "export_forecast_csv": (j.export_forecast_csv, j.EXPORT_FORECAST_CSV_SQL, ["slot_id"]),
+    "null_profile": (p.null_profile, p.NULL_PROFILE_SQL, ["city", "column_name"]),
+    "target_moments": (p.target_moments, p.TARGET_MOMENTS_SQL, ["district_id"]),
+    "target_histogram": (p.target_histogram, p.TARGET_HISTOGRAM_SQL, ["city", "bin"]),
+    "target_kernel_density": (p.target_kernel_density, p.TARGET_KERNEL_DENSITY_SQL, None),
+    "correlation_matrix": (p.correlation_matrix, p.CORRELATION_MATRIX_SQL, ["city", "col_a", "col_b"]),
+    "target_correlation": (p.target_correlation, p.TARGET_CORRELATION_SQL, ["city", "column_name"]),
+    "top_k_features": (p.top_k_features, p.TOP_K_FEATURES_SQL, ["city", "rank"]),
+    "select_by_correlation": (p.select_by_correlation, p.SELECT_BY_CORRELATION_SQL, ["city", "column_name"]),
+    "forecast_errors": (p.forecast_errors, p.FORECAST_ERRORS_SQL, ["district_id"]),
+    "macro_average_mae": (p.macro_average_mae, p.MACRO_AVERAGE_MAE_SQL, None),
+    "fold_summary": (p.fold_summary, p.FOLD_SUMMARY_SQL, ["city"]),
+})
