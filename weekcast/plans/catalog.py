@@ -44,3 +44,29 @@ ORACLE_CASES.update({
     "macro_average_mae": (p.macro_average_mae, p.MACRO_AVERAGE_MAE_SQL, None),
     "fold_summary": (p.fold_summary, p.FOLD_SUMMARY_SQL, ["city"]),
 })
+
+from weekcast.plans import features as f
+
+ORACLE_CASES.update({
+    "lag_features": (f.lag_features, f.LAG_FEATURES_SQL, [*K, "lag"]),
+    "lag_differences": (f.lag_differences, f.LAG_DIFFERENCES_SQL, K),
+    "pct_change": (f.pct_change, f.PCT_CHANGE_SQL, K),
+    "next_week_target": (f.next_week_target, f.NEXT_WEEK_TARGET_SQL, K),
+    "rolling_mean_std": (f.rolling_mean_std, f.ROLLING_MEAN_STD_SQL, [*K, "window"]),
+    "rolling_min_max": (f.rolling_min_max, f.ROLLING_MIN_MAX_SQL, K),
+    "rolling_skew_kurtosis": (f.rolling_skew_kurtosis, f.ROLLING_SKEW_KURTOSIS_SQL, K),
+    "ewma_smoothing": (f.ewma_smoothing, f.EWMA_SMOOTHING_SQL, K),
+    "best_candidate": (f.best_candidate, f.BEST_CANDIDATE_SQL, ["city"]),
+    "years_from_start": (f.years_from_start, f.YEARS_FROM_START_SQL, K),
+    "last_weeks_per_series": (f.last_weeks_per_series, f.LAST_WEEKS_PER_SERIES_SQL, K),
+    "calendar_parts": (f.calendar_parts, f.CALENDAR_PARTS_SQL, K),
+    "year_week_to_date": (f.year_week_to_date, f.YEAR_WEEK_TO_DATE_SQL, ["slot_id"]),
+    "fractional_year": (f.fractional_year, f.FRACTIONAL_YEAR_SQL, ["slot_id"]),
+    "cyclical_encoding": (f.cyclical_encoding, f.CYCLICAL_ENCODING_SQL, K),
+    "season_bucket": (f.season_bucket, f.SEASON_BUCKET_SQL, K),
+    "log_target": (f.log_target, f.LOG_TARGET_SQL, K),
+    "row_mean_std": (f.row_mean_std, f.ROW_MEAN_STD_SQL, K),
+    "cross_products": (f.cross_products, f.CROSS_PRODUCTS_SQL, [*K, "name"]),
+    "scaled_interactions": (f.scaled_interactions, f.SCALED_INTERACTIONS_SQL, K),
+    "offset_ratio": (f.offset_ratio, f.OFFSET_RATIO_SQL, K),
+})
