@@ -70,3 +70,19 @@ ORACLE_CASES.update({
     "scaled_interactions": (f.scaled_interactions, f.SCALED_INTERACTIONS_SQL, K),
     "offset_ratio": (f.offset_ratio, f.OFFSET_RATIO_SQL, K),
 })
+
+from weekcast.plans import scaling as sc
+from weekcast.plans import splitting as sp
+
+ORACLE_CASES.update({
+    "split_by_count": (sp.split_by_count, sp.SPLIT_BY_COUNT_SQL, K),
+    "split_by_fraction": (sp.split_by_fraction, sp.SPLIT_BY_FRACTION_SQL, K),
+    "split_by_time": (sp.split_by_time, sp.SPLIT_BY_TIME_SQL, ["city", "split"]),
+    "expanding_folds": (sp.expanding_folds, sp.EXPANDING_FOLDS_SQL, [*K, "fold"]),
+    "kfold_assign": (sp.kfold_assign, sp.KFOLD_ASSIGN_SQL, K),
+    "label_encode": (sc.label_encode, sc.LABEL_ENCODE_SQL, ["district_id"]),
+    "one_hot_climate_zone": (sc.one_hot_climate_zone, sc.ONE_HOT_CLIMATE_ZONE_SQL, ["district_id"]),
+    "standard_scale": (sc.standard_scale, sc.STANDARD_SCALE_SQL, K),
+    "minmax_scale": (sc.minmax_scale, sc.MINMAX_SCALE_SQL, K),
+    "robust_scale": (sc.robust_scale, sc.ROBUST_SCALE_SQL, K),
+})
