@@ -86,3 +86,13 @@ ORACLE_CASES.update({
     "minmax_scale": (sc.minmax_scale, sc.MINMAX_SCALE_SQL, K),
     "robust_scale": (sc.robust_scale, sc.ROBUST_SCALE_SQL, K),
 })
+
+from weekcast.plans import signals as sg
+
+ORACLE_CASES.update({
+    "past_windows": (sg.past_windows, sg.PAST_WINDOWS_SQL, K),
+    "padded_windows": (sg.padded_windows, sg.PADDED_WINDOWS_SQL, K),
+    "wavelet_features": (sg.wavelet_features, sg.WAVELET_FEATURES_SQL, K),
+    "resample_windows": (sg.resample_windows, sg.RESAMPLE_WINDOWS_SQL, K),
+    "fourier_features": (sg.fourier_features, sg.FOURIER_FEATURES_SQL, K),
+})
