@@ -96,3 +96,12 @@ ORACLE_CASES.update({
     "resample_windows": (sg.resample_windows, sg.RESAMPLE_WINDOWS_SQL, K),
     "fourier_features": (sg.fourier_features, sg.FOURIER_FEATURES_SQL, K),
 })
+
+from weekcast.plans import diagnostics as dg
+
+ORACLE_CASES.update({
+    "autocorrelation": (dg.autocorrelation, dg.AUTOCORRELATION_SQL, ["district_id", "lag"]),
+    "partial_autocorrelation": (dg.partial_autocorrelation, dg.PARTIAL_AUTOCORRELATION_SQL, ["district_id", "lag"]),
+    "arima_forecast": (dg.arima_forecast, dg.ARIMA_FORECAST_SQL, ["district_id", "step"]),
+    "recursive_forecast": (dg.recursive_forecast, dg.RECURSIVE_FORECAST_SQL, ["district_id", "step"]),
+})

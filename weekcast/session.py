@@ -51,6 +51,10 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        # The table warehouse is the other shared location every session names.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        root = warehouse.rstrip("/") + "/_weekcast_work" if warehouse else None
     if not root and required:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints and "
