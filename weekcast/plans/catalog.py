@@ -105,3 +105,12 @@ ORACLE_CASES.update({
     "arima_forecast": (dg.arima_forecast, dg.ARIMA_FORECAST_SQL, ["district_id", "step"]),
     "recursive_forecast": (dg.recursive_forecast, dg.RECURSIVE_FORECAST_SQL, ["district_id", "step"]),
 })
+
+from weekcast.plans import pipelines as pl
+
+ORACLE_CASES.update({
+    "prepare_panel": (pl.prepare_panel, pl.PREPARE_PANEL_SQL, K),
+    "build_feature_table": (pl.build_feature_table, pl.BUILD_FEATURE_TABLE_SQL, [*K, "feature"]),
+    "build_sequence_dataset": (pl.build_sequence_dataset, pl.BUILD_SEQUENCE_DATASET_SQL, K),
+    "batch_score": (pl.batch_score, pl.BATCH_SCORE_SQL, K),
+})
