@@ -114,3 +114,17 @@ ORACLE_CASES.update({
     "build_sequence_dataset": (pl.build_sequence_dataset, pl.BUILD_SEQUENCE_DATASET_SQL, K),
     "batch_score": (pl.batch_score, pl.BATCH_SCORE_SQL, K),
 })
+
+from weekcast.sources import ingest as ig
+
+ORACLE_CASES.update({
+    "ingest_weekly_features": (ig.ingest_weekly_features, ig.INGEST_WEEKLY_FEATURES_SQL, K),
+    "ingest_weekly_cases": (ig.ingest_weekly_cases, ig.INGEST_WEEKLY_CASES_SQL, K),
+})
+
+from weekcast.plans import regression as rg
+
+ORACLE_CASES.update({
+    "fit_per_series": (rg.fit_per_series, rg.FIT_PER_SERIES_SQL, K),
+    "backtest": (rg.backtest, rg.BACKTEST_SQL, ["district_id", "fold"]),
+})
