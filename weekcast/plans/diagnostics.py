@@ -118,3 +118,51 @@ f(district_id, step, y1, y2, y3) AS (
   UNION ALL SELECT district_id, step + 1, 1 + 0.5 * y1 + 0.3 * y2 + 0.1 * y3, y1, y2 FROM f WHERE step < 26)
 SELECT district_id, step::INTEGER AS step, y1 AS forecast FROM f WHERE step >= 1
 """
+
+
+def _by_district(series: DataFrame, fn, schema: str) -> DataFrame:
+    """Run a per-series NumPy routine on each district's (date, value) rows."""
+    return series.select("district_id", "week_start_date", F.col("total_cases").cast("double").alias("y")).groupBy(
+        "district_id").applyInPandas(fn, schema)
+
+
+def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Augmented Dickey-Fuller test of weekly cases per district (lag by AIC, MacKinnon p-value)."""
+    from weekcast.models import arima
+
+    schema = "district_id bigint, stat double, lag int, n_obs bigint, p_value double, stationary boolean"
+    return _by_district(_series(spark, data_dir), lambda pdf: arima.stationarity_frame(pdf, "district_id", "y"), schema)
+
+
+def auto_arima(spark: SparkSession, data_dir: str, horizon: int = 156) -> DataFrame:
+    """Per district, ARIMA orders chosen by a stepwise AIC search, forecasting every template week.
+
+    Weeks are counted from the district's last reported week; template weeks beyond the
+    horizon, and districts that cannot be fitted, get NULL forecasts.
+    """
+    from weekcast.models import arima
+
+    schema = ("district_id bigint, last_week date, p int, d int, q int, aic double, forecasts array<double>")
+    fits = _by_district(_series(spark, data_dir),
+                        lambda pdf: arima.auto_arima_frame(pdf, "district_id", "y", horizon), schema)
+    tpl = Tables(spark, data_dir).forecast_template.select("slot_id", "district_id", "week_start_date")
+    j = tpl.join(fits, "district_id", "left")
+    h = (F.datediff("week_start_date", "last_week") / 7).cast("int")
+    fc = F.when((h >= 1) & (h <= horizon), F.element_at("forecasts", h))
+    return j.select("slot_id", "district_id", "week_start_date", "p", "d", "q", h.alias("step"), fc.alias("forecast"))
+
+
+# Orders of the seasonal model: (p, d, q), (P, D, Q) and the seasonal period in weeks.
+SARIMA_ORDER = (4, 1, 12)
+SARIMA_SEASONAL = (1, 1, 0)
+SARIMA_PERIOD = 100
+
+
+def sarima_forecast(spark: SparkSession, data_dir: str, steps: int = 26, order=SARIMA_ORDER,
+                    seasonal=SARIMA_SEASONAL, period: int = SARIMA_PERIOD) -> DataFrame:
+    """Seasonal ARIMA forecasts of weekly cases with 95 percent bounds per district."""
+    from weekcast.models import arima
+
+    schema = "district_id bigint, step int, forecast double, lower double, upper double"
+    return _by_district(_series(spark, data_dir),
+                        lambda pdf: arima.sarima_frame(pdf, "district_id", "y", order, seasonal, period, steps), schema)
