@@ -369,10 +369,115 @@ def draw_candidates(space_rows: list, n: int, seed: int) -> list[dict]:
             elif kind == "uniform":
                 cand[r["param"]] = rng.uniform(r["low"], r["high"])
             elif kind == "log_uniform":
-                cand[r["param"]] = math.exp(rng.uniform(math.log(r["low"]), math.log(r["high"])))
+                v = math.exp(rng.uniform(math.log(r["low"]), math.log(r["high"])))
+                cand[r["param"]] = min(r["high"], max(r["low"], v))
         out.append(cand)
     return out
 
 
 def params_text(cand: dict) -> str:
     return ",".join(f"{k}={cand[k]:g}" if isinstance(cand[k], float) else f"{k}={cand[k]}" for k in sorted(cand))
+
+
+SEARCH_SEED = 42
+
+
+def _search_rows(spark: SparkSession, data_dir: str, folds: int, seed: int):
+    """Training rows of every cohort with contiguous folds, a seeded uniform draw and features."""
+    t = Tables(spark, data_dir)
+    space = [r.asDict() for r in t.search_space.collect()]
+    rows, cohorts = prepare(spark, data_dir)
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("district_id").orderBy("week_start_date")
+    u = F.pmod(F.xxhash64(F.lit(seed), *KEY), F.lit(1 << 30)) / float(1 << 30)
+    rows = rows.where("is_train").withColumn("fold", F.ntile(folds).over(w)).withColumn("_u", u)
+    # Folds are numbered once and written by city: every fit then prunes to its cohort's files.
+    rows = materialize(rows, work_path(spark, "search_rows", unique=True), partition_by=["city"])
+    return space, rows, [c for c in cohorts if c.n_train > 0]
+
+
+def _fold_sizes(rows: DataFrame) -> dict:
+    """{(city, fold): rows} in one aggregation, so fits on empty folds are never submitted."""
+    return {(r.city, r.fold): r.n for r in rows.groupBy("city", "fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def _scorable(sizes: dict, city: str, k: int) -> bool:
+    total = sum(n for (c, _), n in sizes.items() if c == city)
+    return sizes.get((city, k), 0) > 0 and total > sizes.get((city, k), 0)
+
+
+def _fold_mse(sub: DataFrame, cand: dict, preset: dict, k: int, max_rounds: int) -> float | None:
+    train, test = sub.where(F.col("fold") != k), sub.where(F.col("fold") == k)
+    m = TR.gbt_for({**preset, **cand}, "label", max_rounds).fit(train)
+    mse = m.transform(test).agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0]
+    return float(mse) if mse is not None else None
+
+
+def random_search(spark: SparkSession, data_dir: str, n_candidates: int = 50, folds: int = 5,
+                  seed: int = SEARCH_SEED, max_rounds: int = 3) -> DataFrame:
+    """Seeded random draws from the search space, each scored by five contiguous folds per cohort.
+
+    Every candidate draws every declared parameter; the boosted-tree settings among them
+    (trees, depth, rate, row and column sampling, minimum rows per leaf) drive the fit,
+    and the whole draw is reported as ``params``. Each (cohort, candidate, fold) is one
+    distributed MLlib fit over the cohort's other folds, submitted from a thread pool.
+    """
+    space, rows, cohorts = _search_rows(spark, data_dir, folds, seed)
+    cands = draw_candidates(space, n_candidates, seed)
+    by_city = {c.city: TR.assemble(rows.where(F.col("city") == c.city), c.features) for c in cohorts}
+    presets = {c.city: c.preset for c in cohorts}
+    sizes = _fold_sizes(rows)
+    jobs = [(c.city, i, k) for c in cohorts for i in range(1, n_candidates + 1) for k in range(1, folds + 1)]
+
+    def fit(job):
+        city, i, k = job
+        mse = _fold_mse(by_city[city], cands[i - 1], presets[city], k, max_rounds) if _scorable(sizes, city, k) else None
+        return city, i, k, params_text(cands[i - 1]), mse
+
+    items = TR.run_parallel(fit, jobs)
+    return spark.createDataFrame(items, "city string, candidate int, fold int, params string, mse double")
+
+
+def halving_search(spark: SparkSession, data_dir: str, n_candidates: int = 16, start_fraction: float = 0.125,
+                   folds: int = 5, seed: int = SEARCH_SEED, max_rounds: int = 3) -> DataFrame:
+    """Successive halving per cohort: score survivors on a growing seeded sample, keep the better half.
+
+    Round r scores the surviving candidates by mean five-fold MSE on the training rows whose
+    seeded hash draw is below ``start_fraction * 2**(r-1)`` (capped at all rows), keeps
+    the better half (ties to the lower candidate number) and doubles the sample, until
+    one candidate is left. Samples are nested, so every round sees the previous rows.
+    All cohorts' fits of a round are submitted together.
+    """
+    space, rows, cohorts = _search_rows(spark, data_dir, folds, seed)
+    cands = draw_candidates(space, n_candidates, seed)
+    assembled = {c.city: TR.assemble(rows.where(F.col("city") == c.city), c.features) for c in cohorts}
+    presets = {c.city: c.preset for c in cohorts}
+    alive = {c.city: list(range(1, n_candidates + 1)) for c in cohorts}
+    out, rnd, fraction = [], 1, start_fraction
+    while any(alive.values()):
+        frac = min(1.0, fraction)
+        sample = {city: assembled[city].where(F.col("_u") < F.lit(frac)) for city in alive if alive[city]}
+        sizes = _fold_sizes(rows.where(F.col("_u") < F.lit(frac)))
+        used = {city: sum(n for (c, _), n in sizes.items() if c == city) for city in alive}
+        jobs = [(city, i, k) for city, ids in alive.items() for i in ids for k in range(1, folds + 1)]
+
+        def fit(job):
+            city, i, k = job
+            ok = _scorable(sizes, city, k)
+            return city, i, _fold_mse(sample[city], cands[i - 1], presets[city], k, max_rounds) if ok else None
+
+        scores: dict = {}
+        for city, i, mse in TR.run_parallel(fit, jobs):
+            scores.setdefault((city, i), []).append(mse)
+        for city, ids in alive.items():
+            if not ids:
+                continue
+            mean = {i: (sum(v for v in scores[(city, i)] if v is not None) / max(1, sum(v is not None for v in scores[(city, i)]))
+                        if any(v is not None for v in scores[(city, i)]) else None) for i in ids}
+            ranked = sorted(ids, key=lambda i: (mean[i] is None, mean[i] if mean[i] is not None else 0.0, i))
+            keep = set(ranked[:max(1, len(ids) // 2)])
+            out.extend((city, rnd, i, int(used.get(city, 0)), mean[i], i in keep) for i in ids)
+            alive[city] = [] if len(ids) == 1 else sorted(keep)
+        rnd, fraction = rnd + 1, fraction * 2
+    return spark.createDataFrame(out, "city string, round int, candidate int, rows_used bigint, mse double, kept boolean")
