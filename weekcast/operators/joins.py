@@ -13,6 +13,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Largest dimension side the jobs hand to a broadcast join, in rows.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark a small settings or dimension side for broadcast once its size is proven.
+
+    The row count is taken with ``limit(max_rows + 1)``, so the check reads at most that
+    many rows. A side that turns out larger is returned unmarked and Spark plans a
+    shuffle join instead, so a table that grows with the data is never shipped whole.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def join_labels(panel: DataFrame, labels: DataFrame, keys: Sequence[str], target: str = "total_cases",
                 flag: str | None = "has_label") -> DataFrame:
     """Left join of labels onto panel rows; ``flag`` says whether a report exists."""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from weekcast.functions.numeric import finite_or_null
 from weekcast.spec import KEY, READINGS
+from weekcast.operators.joins import bounded_broadcast
 
 
 def latest_readings(
@@ -107,7 +108,7 @@ def resolve_presets(cohorts: DataFrame, presets: DataFrame, cohort_col: str = "c
     p = presets.withColumnRenamed(cohort_col, "_pcity")
     c = cohorts.select(cohort_col).distinct()
     j = c.join(
-        F.broadcast(p),
+        bounded_broadcast(p),
         (F.col(cohort_col) == F.col("_pcity")) | F.col("_pcity").isNull(),
         "left",
     )

@@ -15,6 +15,7 @@ from weekcast.operators.panel import latest_labels, latest_readings, resolve_pre
 from weekcast.plans.sql import labels_cte, panel_cte, preset_cte
 from weekcast.sources.tables import Tables
 from weekcast.spec import KEY, PanelSpec
+from weekcast.operators.joins import bounded_broadcast
 
 SPEC = PanelSpec()
 
@@ -27,7 +28,7 @@ def preset_values(presets: DataFrame, column: str) -> list:
 
 def _with_preset(df: DataFrame, presets: DataFrame, cols) -> DataFrame:
     p = resolve_presets(df.select("city").distinct(), presets).select("city", *cols)
-    return df.join(F.broadcast(p), "city", "left")
+    return df.join(bounded_broadcast(p), "city", "left")
 
 
 # ---------------------------------------------------------------- lags

@@ -23,6 +23,7 @@ from weekcast.plans.features import preset_values
 from weekcast.plans.sql import labels_cte, panel_cte, preset_cte
 from weekcast.sources.tables import Tables
 from weekcast.spec import KEY, READINGS, TRAIN_CUTOFF, PanelSpec
+from weekcast.operators.joins import bounded_broadcast
 
 SPEC = PanelSpec()
 
@@ -41,7 +42,7 @@ def compact_panel(t: Tables) -> DataFrame:
     labels = latest_labels(t.weekly_cases).select(*KEY, "total_cases")
     filled = fill_ops.forward_fill(panel, COMPACT, SPEC)
     codes = sorted_codes(t.cities, "city", "city_code")
-    d = t.districts.select("district_id", "city").join(F.broadcast(codes), "city", "left")
+    d = t.districts.select("district_id", "city").join(bounded_broadcast(codes), "city", "left")
     out = filled.join(labels, KEY, "left").join(d, "district_id", "left")
     return out.select(
         *KEY, "city", "city_code", "year", "weekofyear",
@@ -82,7 +83,7 @@ def feature_frame(t: Tables, x: str = FEATURE_X, with_labels: bool = False) -> t
     windows = preset_values(presets, "windows")
     panel = latest_readings(t.weekly_features, [x], extra=["city", "weekofyear"])
     p = resolve_presets(panel.select("city").distinct(), presets).select("city", "lags", "windows")
-    panel = panel.join(F.broadcast(p), "city", "left")
+    panel = panel.join(bounded_broadcast(p), "city", "left")
     filled = fill_ops.fill_both_ways(panel, [x], SPEC, final=0.0)
     exprs = {}
     for k in lags:

@@ -11,6 +11,7 @@ from weekcast.operators.panel import latest_labels, latest_readings, resolve_pre
 from weekcast.plans.sql import finite_sql, labels_cte, panel_cte, preset_cte
 from weekcast.sources.tables import Tables
 from weekcast.spec import KEY, READINGS
+from weekcast.operators.joins import bounded_broadcast
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +222,7 @@ def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("district_id").orderBy("week_start_date")
     rows = labels.withColumn("rn", F.row_number().over(w)).withColumn(
         "N", F.count(F.lit(1)).over(Window.partitionBy("district_id"))
-    ).join(F.broadcast(presets), "city")
+    ).join(bounded_broadcast(presets), "city")
     rows = rows.where(F.col("N") > F.col("folds") * F.col("fold_weeks"))
     back = F.col("N") - F.col("rn")
     m = F.floor(back / F.col("fold_weeks")).cast("int")

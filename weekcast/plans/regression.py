@@ -14,6 +14,7 @@ from weekcast.plans.pipelines import COMPACT, compact_panel
 from weekcast.plans.sql import labels_cte, panel_cte, preset_cte
 from weekcast.sources.tables import Tables
 from weekcast.spec import KEY, TRAIN_CUTOFF, PanelSpec
+from weekcast.operators.joins import bounded_broadcast
 
 SPEC = PanelSpec()
 H, T = "reanalysis_specific_humidity_g_per_kg", "reanalysis_air_temp_k"
@@ -52,7 +53,7 @@ def backtest_folds(t: Tables) -> DataFrame:
     """Expanding-fold rows (district, fold, role) over complete labelled rows, with the city's preset."""
     rows = _complete_rows(t, extra=["city"])
     p = resolve_presets(rows.select("city").distinct(), t.model_presets).select("city", "folds", "fold_weeks")
-    rows = S.number_rows(rows.join(F.broadcast(p), "city"), SPEC)
+    rows = S.number_rows(rows.join(bounded_broadcast(p), "city"), SPEC)
     return S.expanding_folds(rows, F.col("folds"), F.col("fold_weeks"))
 
 

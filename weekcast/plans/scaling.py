@@ -11,6 +11,7 @@ from weekcast.operators.panel import latest_readings
 from weekcast.plans.sql import panel_cte
 from weekcast.sources.tables import Tables
 from weekcast.spec import KEY, TRAIN_CUTOFF
+from weekcast.operators.joins import bounded_broadcast
 
 # Fixed code map of the large city for label_encode; every other city is 1.
 CITY_MAP = {"vrn": 0}
@@ -26,7 +27,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """City codes of every district: rank in sorted order, and from the fixed map."""
     t = Tables(spark, data_dir)
     codes = X.sorted_codes(t.cities, "city", "sorted_code")
-    d = t.districts.select("district_id", "city").join(F.broadcast(codes), "city", "left")
+    d = t.districts.select("district_id", "city").join(bounded_broadcast(codes), "city", "left")
     return d.select("district_id", "city", "sorted_code", X.mapped_code(F.col("city"), CITY_MAP, 1).alias("mapped_code"))
 
 
@@ -41,7 +42,7 @@ FROM districts d LEFT JOIN c USING (city)
 def one_hot_climate_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """One indicator per declared climate zone for each district, none dropped."""
     t = Tables(spark, data_dir)
-    d = t.districts.select("district_id", "city").join(F.broadcast(t.cities.select("city", "climate_zone")), "city", "left")
+    d = t.districts.select("district_id", "city").join(bounded_broadcast(t.cities.select("city", "climate_zone")), "city", "left")
     ind = one_hot(F.col("climate_zone"), CLIMATE_ZONES, "zone_")
     return d.select("district_id", *[v.alias(k) for k, v in ind.items()])
 
