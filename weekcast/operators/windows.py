@@ -100,45 +100,37 @@ def lead_target(df: DataFrame, target: str, h: int = 1, spec: PanelSpec = DEFAUL
     return out.where("_has_next").drop("_has_next")
 
 
-def ewma_frame(alpha: float, eps: float = 1e-16) -> int:
-    """Rows after which weights (1-alpha)^i fall below ``eps``."""
-    if alpha >= 1:
-        return 1
-    return int(math.ceil(math.log(eps) / math.log(1 - alpha)))
-
-
-def ewma_from_array(arr: Column, alpha: Column | float) -> Column:
-    """Adjusted EWMA of an array of structs ``v`` ordered oldest first.
-
-    sum (1-a)^i y[t-i] / sum (1-a)^i over non-NULL values, i counted from the last
-    element; NULL when no value is present. A NULL keeps its position.
-    """
-    a = F.lit(float(alpha)) if isinstance(alpha, (int, float)) else alpha
-    n = F.size(arr)
-
-    def weight(i):
-        return F.pow(F.lit(1.0) - a, (n - 1 - i).cast("double"))
-
-    num = F.aggregate(
-        F.transform(arr, lambda x, i: F.when(x["v"].isNull(), F.lit(0.0)).otherwise(x["v"] * weight(i))),
-        F.lit(0.0), lambda acc, y: acc + y,
-    )
-    den = F.aggregate(
-        F.transform(arr, lambda x, i: F.when(x["v"].isNull(), F.lit(0.0)).otherwise(weight(i))),
-        F.lit(0.0), lambda acc, y: acc + y,
-    )
-    return F.when(den > 0, num / den)
-
-
-def ewma(df: DataFrame, c: str, alpha: Column | float, frame: int, spec: PanelSpec = DEFAULT_SPEC,
-         name: str = "smoothed", exclude_current: bool = False) -> DataFrame:
-    """Adjusted exponentially weighted mean over a trailing frame of ``frame`` rows.
-
-    ``frame`` bounds the work per row (rows x frame); pick it with :func:`ewma_frame` so
-    the dropped weights are negligible. ``exclude_current`` gives the one-step-ahead
-    forecast from earlier rows only.
+def ewma_series(df: DataFrame, c: str, alphas: dict, spec: PanelSpec = DEFAULT_SPEC,
+                exclude_current: bool = False) -> DataFrame:
+    """Exact adjusted exponentially weighted means of ``c`` per series, one column per alpha.
+
+    ``alphas`` maps an output name to a fixed alpha or to the name of a column that holds
+    the series' alpha (constant within a series, such as a cohort setting). Output at row t
+    is sum (1-a)^i y[t-i] / sum (1-a)^i over the non-NULL values of rows <= t (rows < t with
+    ``exclude_current``, the one-step-ahead forecast), NULL when there is none; a NULL keeps
+    its position. The recurrence runs once over each series in a grouped pandas pass after
+    the one shuffle on the series key, so the work is linear in the rows. A group is one
+    series, at most one row per time step.
     """
-    w = series_window(spec)
-    w = w.rowsBetween(-frame, -1) if exclude_current else w.rowsBetween(1 - frame, 0)
-    arr = F.collect_list(F.struct(F.col(c).cast("double").alias("v"))).over(w)
-    return df.withColumn("_arr", arr).withColumn(name, ewma_from_array(F.col("_arr"), alpha)).drop("_arr")
+    from pyspark.sql.types import DoubleType, StructField, StructType
+
+    out_schema = StructType([*df.schema.fields, *[StructField(n, DoubleType()) for n in alphas]])
+    time, keys = spec.time, list(spec.keys)
+    fixed = {n: a for n, a in alphas.items() if not isinstance(a, str)}
+    by_col = {n: a for n, a in alphas.items() if isinstance(a, str)}
+    names = [f.name for f in out_schema.fields]
+
+    def run(pdf):
+        import numpy as np
+
+        pdf = pdf.sort_values(time, kind="mergesort").reset_index(drop=True)
+        y = pdf[c].astype("float64")
+        for name, a in list(fixed.items()) + [(n, pdf[col].iloc[0]) for n, col in by_col.items()]:
+            if a is None or (isinstance(a, float) and np.isnan(a)):
+                pdf[name] = np.nan
+                continue
+            m = y.ewm(alpha=float(a), adjust=True, ignore_na=False).mean()
+            pdf[name] = m.shift(1) if exclude_current else m
+        return pdf[names]
+
+    return df.groupBy(*keys).applyInPandas(run, out_schema)

@@ -189,18 +189,13 @@ FROM r LEFT JOIN c USING (district_id, week_start_date)
 
 # ---------------------------------------------------------------- smoothing
 
-def ewma_smoothing(spark: SparkSession, data_dir: str, eps: float = 1e-16) -> DataFrame:
-    """Adjusted exponentially weighted mean of weekly cases with the city's preset alpha.
-
-    The trailing frame is long enough that every dropped weight is below ``eps`` for the
-    smallest alpha in the presets table.
-    """
+def ewma_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted exponentially weighted mean of weekly cases with the city's preset alpha."""
     t = Tables(spark, data_dir)
     labels = latest_labels(t.weekly_cases, extra=["city"])
     labels = _with_preset(labels, t.model_presets, ["ewma_alpha"])
-    min_alpha = t.model_presets.agg(F.min("ewma_alpha")).first()[0]
-    frame = W.ewma_frame(float(min_alpha), eps)
-    out = W.ewma(labels, "total_cases", F.col("ewma_alpha"), frame, SPEC, name="smoothed")
+    rows = labels.select(*KEY, F.col("total_cases").cast("int").alias("total_cases"), "ewma_alpha")
+    out = W.ewma_series(rows, "total_cases", {"smoothed": "ewma_alpha"}, SPEC)
     return out.select(*KEY, "total_cases", "smoothed")
 
 
@@ -218,23 +213,20 @@ GROUP BY k.district_id, k.week_start_date, k.total_cases
 CANDIDATE_ALPHAS = (0.1, 0.3, 0.5, 0.7, 0.9)
 
 
-def best_candidate(spark: SparkSession, data_dir: str, alphas=CANDIDATE_ALPHAS, eps: float = 1e-16) -> DataFrame:
+def best_candidate(spark: SparkSession, data_dir: str, alphas=CANDIDATE_ALPHAS) -> DataFrame:
     """Per city, the smoothing alpha with the least one-step-ahead error (first listed wins ties).
 
-    All candidates are scored from one collected frame of earlier rows per row, so the
-    panel is shuffled and sorted once for every candidate.
+    Every candidate's forecast comes from one grouped pass per district after one shuffle;
+    the errors are then pooled per city with partial aggregation.
     """
     labels = latest_labels(Tables(spark, data_dir).weekly_cases, extra=["city"], drop_null=True)
-    frame = W.ewma_frame(min(alphas), eps)
-    w = W.series_window(SPEC).rowsBetween(-frame, -1)
-    df = labels.withColumn("_arr", F.collect_list(F.struct(F.col("total_cases").cast("double").alias("v"))).over(w))
-    df = df.where(F.size("_arr") > 0)
-    entries = F.array(
-        *[F.struct(F.lit(i).alias("ordinal"), F.lit(a).alias("alpha"), W.ewma_from_array(F.col("_arr"), a).alias("f"))
-          for i, a in enumerate(alphas)]
-    )
-    long = df.select("city", "total_cases", F.inline(entries))
-    scores = long.groupBy("city", "ordinal", "alpha").agg(F.avg(F.abs(F.col("total_cases") - F.col("f"))).alias("mae"))
+    names = {f"_f{i}": float(a) for i, a in enumerate(alphas)}
+    rows = labels.select(*KEY, "city", F.col("total_cases").cast("double").alias("y"))
+    df = W.ewma_series(rows, "y", names, SPEC, exclude_current=True).where(F.col("_f0").isNotNull())
+    entries = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(a).alias("alpha"), F.col(f"_f{i}").alias("f"))
+                        for i, a in enumerate(alphas)])
+    long = df.select("city", "y", F.inline(entries))
+    scores = long.groupBy("city", "ordinal", "alpha").agg(F.avg(F.abs(F.col("y") - F.col("f"))).alias("mae"))
     best = scores.groupBy("city").agg(F.min_by(F.struct("alpha", "mae"), F.struct("mae", "ordinal")).alias("_b"))
     return best.select("city", "_b.alpha", "_b.mae")
 
