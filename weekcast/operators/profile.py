@@ -49,21 +49,85 @@ def safe_corr(a: Column | str, b: Column | str) -> Column:
     return F.when(r > 1, F.lit(1.0)).when(r < -1, F.lit(-1.0)).otherwise(r)
 
 
-def correlation_matrix(df: DataFrame, group: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Long table (group, col_a, col_b, n, r) over every ordered pair of distinct columns."""
-    pairs = list(itertools.combinations(cols, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [safe_corr(a, b).alias(f"r{i}"), F.regr_count(F.col(b), F.col(a)).alias(f"n{i}")]
-    wide = df.groupBy(*group).agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        for x, y in ((a, b), (b, a)):
-            entries.append(
-                F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), F.col(f"n{i}").alias("n"),
-                         F.col(f"r{i}").alias("r"))
-            )
-    return wide.select(*group, F.inline(F.array(*entries)))
+def _cross_sums(group: Sequence[str], k: int):
+    """Per Arrow batch and group: masked cross-product sums of k centred columns ``_x0..``.
+
+    With M the presence mask and Z the values with NULL as 0, the sums over rows where both
+    columns a and b are present are n = M'M, sum x_a = (Z'M)[a, b], sum x_a^2 = (Z*Z)'M[a, b]
+    and sum x_a x_b = (Z'Z)[a, b]. They are emitted flattened, one row per group in the batch.
+    """
+    xs = [f"_x{i}" for i in range(k)]
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            for key, g in pdf.groupby(list(group), dropna=False, sort=False):
+                x = g[xs].to_numpy(dtype="float64", na_value=np.nan)
+                m = (~np.isnan(x)).astype("float64")
+                z = np.where(m > 0, x, 0.0)
+                stats = np.concatenate([(m.T @ m).ravel(), (z.T @ m).ravel(), ((z * z).T @ m).ravel(), (z.T @ z).ravel()])
+                key = key if isinstance(key, tuple) else (key,)
+                row = {c: [v] for c, v in zip(group, key)}
+                row["_stats"] = [stats]
+                yield pd.DataFrame(row)
+
+    return run
+
+
+def correlation_matrix(df: DataFrame, group: Sequence[str], cols: Sequence[str], zero_tol: float = 1e-12) -> DataFrame:
+    """Long table (group, col_a, col_b, n, r) over every ordered pair of distinct columns.
+
+    r is Pearson's over rows where both columns are present; NULL when n < 2 or a side is
+    constant there (its centred sum of squares is within ``zero_tol`` of its raw one).
+    Columns are first centred on their group mean (one small aggregate, broadcast once its
+    size is checked). Each Arrow batch then reduces its rows to 4 k x k sums per group, and
+    only those partial sums are shuffled and added, so no group is ever gathered whole.
+    """
+    from weekcast.operators.joins import bounded_broadcast
+
+    k = len(cols)
+    means = df.groupBy(*group).agg(*[F.avg(F.col(c).cast("double")).alias(f"_m{i}") for i, c in enumerate(cols)])
+    centred = df.select(*group, *cols).join(bounded_broadcast(means), list(group)).select(
+        *group, *[(F.col(c).cast("double") - F.col(f"_m{i}")).alias(f"_x{i}") for i, c in enumerate(cols)])
+    key_fields = [f for f in df.schema.fields if f.name in set(group)]
+    from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
+
+    schema = StructType([*key_fields, StructField("_stats", ArrayType(DoubleType()))])
+    parts = centred.mapInPandas(_cross_sums(group, k), schema)
+    summed = parts.select(*group, F.posexplode("_stats").alias("_i", "_v")).groupBy(*group, "_i").agg(
+        F.sum("_v").alias("_v"))
+    out_schema = StructType([*key_fields, StructField("col_a", StringType()), StructField("col_b", StringType()),
+                             StructField("n", LongType()), StructField("r", DoubleType())])
+    names = list(cols)
+
+    def finish(pdf):
+        import numpy as np
+        import pandas as pd
+
+        vals = np.zeros(4 * k * k)
+        vals[pdf["_i"].to_numpy()] = pdf["_v"].to_numpy()
+        n, sx, sxx_raw, sxy_raw = vals.reshape(4, k, k)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            sxx = sxx_raw - sx * sx / n
+            syy = sxx.T
+            sxy = sxy_raw - sx * sx.T / n
+            ok = (n >= 2) & (sxx > zero_tol * sxx_raw) & (syy > zero_tol * sxx_raw.T)
+            r = np.clip(sxy / np.sqrt(sxx * syy), -1.0, 1.0)
+        a_idx, b_idx = np.where(~np.eye(k, dtype=bool))
+        out = pd.DataFrame({
+            "col_a": [names[i] for i in a_idx], "col_b": [names[j] for j in b_idx],
+            "n": np.rint(n[a_idx, b_idx]).astype("int64"),
+            "r": np.where(ok[a_idx, b_idx], r[a_idx, b_idx], np.nan),
+        })
+        for c in group:
+            out.insert(0, c, pdf[c].iloc[0])
+        out["r"] = out["r"].astype(object).where(out["r"].notna(), None)
+        return out[[f.name for f in out_schema.fields]]
+
+    # One group holds 4 k x k sums, whatever the number of rows behind them.
+    return summed.groupBy(*group).applyInPandas(finish, out_schema)
 
 
 def target_correlation(df: DataFrame, group: Sequence[str], cols: Sequence[str], target: str) -> DataFrame:
