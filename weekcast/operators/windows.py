@@ -7,7 +7,6 @@ exchange, one sort and one window node for all of them.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
