@@ -106,4 +106,6 @@ def clean_documents(docs: DataFrame, rules: LineRules = LineRules(), text_col: s
     """
     rows = docs.select(F.struct(*docs.columns).alias("_key"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     new = {text_col: F.col("clean_text"), length_col: F.length("clean_text").cast("long")}
-    return _judged(rows, rules).where("kept").select(*[new.get(c, F.col("_key")[c]).alias(c) for c in docs.columns])
+    row = F.struct(*[new.get(c, F.col("_key")[c]).alias(c) for c in docs.columns])
+    # As a filter the verdict would be worked out again for every column that it rests on.
+    return _judged(rows, rules).select(F.inline(F.when(F.col("kept"), F.array(row))))
