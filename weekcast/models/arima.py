@@ -57,7 +57,6 @@ def adf_test(y: np.ndarray) -> dict | None:
     """Augmented Dickey-Fuller with the lag chosen by AIC on a common sample, then refitted."""
     n = len(y)
     pmax = int(math.ceil(12 * (n / 100.0) ** 0.25))
-    pmax = min(pmax, max(0, n // 2 - 3))
     best = None
     for p in range(pmax + 1):
         yy, X = _adf_design(y, p, pmax + 1)

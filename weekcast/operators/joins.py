@@ -74,23 +74,20 @@ def align_to_template(template: DataFrame, forecasts: DataFrame, keys: Sequence[
 
 
 def global_positions(df: DataFrame, order: str, name: str = "position", partitions: int | None = None) -> DataFrame:
-    """1-based rank of ``order`` over the whole table without a single-partition window.
+    """1-based rank of the number ``order`` over the whole table without a single-partition window.
 
-    Rows are range-partitioned and sorted within partitions; a tiny table of per-partition
-    counts (one row per partition) gives each partition its offset.
+    The table is cut into ranges at fixed values, so every pass sees the same ranges. Rows are numbered
+    within their range, and a table of counts (one row per range) gives each range its offset. NULLs come first.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    s = df.repartitionByRange(n, order).sortWithinPartitions(order)
-    s = s.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
-    offsets = counts.withColumn(
-        "_off", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_pid", F.coalesce("_off", F.lit(0)).alias("_off"), "_m0")
-    out = s.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("long")).drop(
-        "_pid", "_mid", "_off", "_m0"
-    )
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = sorted(set(df.approxQuantile(order, [k / n for k in range(1, n)], 0.1 / n))) if n > 1 else []
+    below = F.array(*[F.lit(c) for c in cuts]).cast("array<double>")
+    part = F.when(F.col(order).isNull(), -1).otherwise(F.size(F.filter(below, lambda c: c <= F.col(order).cast("double"))))
+    ranged = df.withColumn("_range", part)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    numbered = ranged.withColumn("_row", F.row_number().over(Window.partitionBy("_range").orderBy(order)))
+    return numbered.join(F.broadcast(offsets), "_range").withColumn(name, (F.col("_off") + F.col("_row")).cast("long")).drop("_range", "_off", "_row")
 
 
 def join_by_position(template: DataFrame, forecasts: DataFrame, series: Sequence[str], order: str,

@@ -130,7 +130,9 @@ def negative_binomial(spark: SparkSession, data_dir: str, alphas=NB_ALPHAS, cuto
     fits = L.nb_irls(spark, train, ["city", "alpha"], "total_cases", COMPACT)
     hold = L.nb_predict(panel.where(~F.col("_train")), fits, ["city"], COMPACT)
     y = F.col("total_cases").cast("double")
-    scores = hold.groupBy("city", "alpha").agg(F.avg(F.abs(y - F.floor(F.col("mu")))).alias("score"))
+    # From 2^53 on a double is a whole number, and may be too large for floor's bigint.
+    whole = F.when(F.col("mu") < 2.0**53, F.floor("mu").cast("double")).otherwise(F.col("mu"))
+    scores = hold.groupBy("city", "alpha").agg(F.avg(F.abs(y - whole)).alias("score"))
     best = scores.groupBy("city").agg(F.min_by(F.struct("alpha", "score"), F.struct("score", "alpha")).alias("_b"))
     best = best.select("city", "_b.alpha", "_b.score")
     full = panel.join(best.select("city", "alpha"), "city")
