@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 # Stands for the end-of-word mark behind a word's bytes; 0xFF never occurs in UTF-8.
 WORD_END = b"\xff"
 NEVER = np.int64(2**31)
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 1_000_000
 
 # The split pattern of byte-level BPE vocabularies.
 BYTE_LEVEL_SPLIT = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -58,7 +58,10 @@ class Merges:
         self.ids = {raw(t): i for t, i in ids.items()}
         if self.marks_end:
             self.ids = {w: i for w, i in self.ids.items() if WORD_END not in w[:-1] and w != WORD_END}
-        self.longest = max(map(len, self.ids))
+        # The longest token behind each start of three bytes; other starts have at most two.
+        self._reach: dict[bytes, int] = {}
+        for token in sorted(self.ids, key=len):
+            self._reach[token[:3]] = len(token)
         size = max([*ids.values(), *self.special.values()]) + 1
         self.pieces: list[bytes] = [b""] * size
         for token, i in self.ids.items():
@@ -129,9 +132,9 @@ class Merges:
 
     def propose(self, word: bytes) -> list[int] | None:
         """Tokens by greedy longest match; None where no token fits."""
-        found, at, end, ids = [], 0, len(word), self.proposals
+        found, at, end, ids, reach = [], 0, len(word), self.proposals, self._reach.get
         while at < end:
-            for stop in range(min(end, at + self.longest), at, -1):
+            for stop in range(min(end, at + reach(word[at : at + 3], 2)), at, -1):
                 if (token := ids.get(word[at:stop])) is not None:
                     break
             else:

@@ -8,7 +8,6 @@ sequences per remaining gap becomes smallest, which keeps gaps varied, so later
 from __future__ import annotations
 
 import re
-import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -37,6 +36,8 @@ class WordEncoder:
         self._split = regex.compile(WORD_SPLIT).findall
         # Python splits at these control characters; the tokenizer does not take them for white space.
         self._not_space = re.compile("[\x1c-\x1f]").search
+        # Up to here letters are their own normal form, so lower case is all that the library changes.
+        self._hard = re.compile("[^\x00-\u02ff]|<\\|").search
         self._max, self._cache, self._words = max_cached, {}, {}
 
     def _whole(self, text: str) -> bytes:
@@ -48,9 +49,9 @@ class WordEncoder:
             self._cache.clear()
             self._words.clear()
             new = list(chunks)
-        # Beyond Latin letters, normal forms and lower case are left to the library itself.
-        plain = [c for c in new if max(c) < "̀" and "<|" not in c]
-        split = [self._split(unicodedata.normalize("NFC", c).lower()) for c in plain]
+        # Chunks with letters beyond Latin or a special token's mark are left to the library itself.
+        plain = [c for c in new if not self._hard(c)]
+        split = [[c] if c.isalpha() else [c[:-1], c[-1]] if c[-1] in ".," and c[:-1].isalpha() else self._split(c) for c in map(str.lower, plain)]
         words = list({w for ws in split for w in ws if w not in self._words})
         for word, ids in zip(words, self._merges.encode_words([w.encode() for w in words])):
             self._words[word] = packed(ids)
@@ -61,7 +62,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed little-endian 32-bit ids of each text."""
-        chunks = [None if self._not_space(t) else t.split() for t in texts]
+        chunks = [None if self._not_space(t) else (t if self._hard(t) else t.lower()).split() for t in texts]
         self._learn({c for cs in chunks if cs for c in cs})
         ids = self._cache.__getitem__
         return [self._whole(t) if cs is None else b"".join(map(ids, cs)) for t, cs in zip(texts, chunks)]
