@@ -12,6 +12,8 @@ from weekcast.operators import splits as S
 from weekcast.operators.panel import latest_labels, latest_readings, resolve_presets
 from weekcast.plans.pipelines import COMPACT, compact_panel
 from weekcast.plans.sql import labels_cte, panel_cte, preset_cte
+from weekcast.session import work_path
+from weekcast.sources.store import materialize, write_versioned
 from weekcast.sources.tables import Tables
 from weekcast.spec import KEY, TRAIN_CUTOFF, PanelSpec
 from weekcast.operators.joins import bounded_broadcast
@@ -63,8 +65,10 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     Standard scaling of the regressors with the fold's training mean and population
     deviation does not change least-squares fitted values, so the fit uses the raw
     regressors; a constant regressor makes the system singular and skips the fold.
+    The fold scores and their summary per city are written under the shared checkpoint folder.
     """
-    folds = backtest_folds(Tables(spark, data_dir))
+    t = Tables(spark, data_dir)
+    folds = backtest_folds(t)
     keys = ["district_id", "fold"]
     coefs = L.ols2_fit(folds.where(F.col("role") == "train"), keys, "ly", H, T)
     val = L.predict_ols2(folds.where(F.col("role") == "validation"), coefs, keys, H, T)
@@ -74,8 +78,11 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg((F.col("ly") - F.col("fitted")) * (F.col("ly") - F.col("fitted"))).alias("_sse"),
         F.var_pop("ly").alias("_v"),
     )
-    return g.select("district_id", F.col("fold").cast("int"), "mae",
-                    F.when(F.col("_v") > 0, 1 - F.col("_sse") / F.col("_v")).alias("r2"))
+    base = work_path(spark, "backtest", unique=True)
+    scores = materialize(g.select("district_id", F.col("fold").cast("int"), "mae",
+                                  F.when(F.col("_v") > 0, 1 - F.col("_sse") / F.col("_v")).alias("r2")), f"{base}/folds")
+    write_versioned(backtest_summary(scores, t.districts), f"{base}/cities")
+    return scores
 
 
 def backtest_summary(result: DataFrame, districts: DataFrame) -> DataFrame:
