@@ -52,7 +52,8 @@ def propagate(rows: DataFrame, shards: int, rounds: int, slack: float) -> DataFr
 
     ``rows`` has row, size, group (null: no links), order and shard. Neighbours are counted per group and
     shard, so a round costs as much as there are rows, however large a group is. Of the rows that ask for a
-    shard a share is let in that fits its free room, chosen by hash.
+    shard a share is let in that fits its free room, chosen by hash. Only groups that started in parts can
+    ask, and :func:`assign_shards` starts at most ``8 * shards`` of them so; that list is broadcast.
     """
     for turn in range(rounds):
         loads = _loads(rows, shards)
@@ -64,7 +65,7 @@ def propagate(rows: DataFrame, shards: int, rounds: int, slack: float) -> DataFr
                                          F.max(F.when(open_, F.struct(F.col("n"), (-F.col("shard")).alias("s")))).alias("free"))
         # The group's main shard stays; its other rows go there, or to the fullest one with room.
         want = best.where("parts > 1").select("group", (-F.col("top.s")).alias("home"), (-F.col("free.s")).alias("to"))
-        asked = rows.join(want, "group", "left").withColumn("to", F.when((F.col("shard") != F.col("home")) & (F.col("to") != F.col("shard")), F.col("to")))
+        asked = rows.join(F.broadcast(want), "group", "left").withColumn("to", F.when((F.col("shard") != F.col("home")) & (F.col("to") != F.col("shard")), F.col("to")))
         demand = {r["to"]: int(r["n"]) for r in asked.where("to is not null").groupBy("to").agg(F.sum("size").alias("n")).collect()}
         if not demand:
             break
@@ -117,7 +118,13 @@ def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = 5, slack: flo
     share = base.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] / shards / 8 + 1
     linked = base.where("text_id is not null").groupBy("text_id").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes")).where("n > 1").select(
         "text_id", F.col("text_id").alias("group"), F.ceil(F.col("bytes") / share).alias("parts"))
-    rows = base.join(linked, "text_id", "left").drop("text_id")
+    # Fewer than 8 * shards groups can hold more than a share each; they are broadcast, so none of them meets
+    # in one task. Texts that are no key of the second join get one of their own, which spreads them.
+    large = linked.where("parts > 1").select("text_id", F.col("group").alias("large"), F.col("parts").alias("large_parts"))
+    rows = base.join(F.broadcast(large), "text_id", "left")
+    rows = rows.withColumn("text_id", F.when(F.col("large").isNull() & F.col("text_id").isNotNull(), F.col("text_id")).otherwise(F.hex("row")))
+    rows = rows.join(linked.where("parts = 1"), "text_id", "left").withColumn("group", F.coalesce("large", "group")).withColumn(
+        "parts", F.coalesce("large_parts", "parts")).drop("text_id", "large", "large_parts")
     spread = F.shiftrightunsigned(F.xxhash64("row"), 3)
     order = F.when(F.col("group").isNull(), spread + F.lit(1 << 61)).otherwise(spread)
     start = F.when(F.col("group").isNull(), F.xxhash64("row")).otherwise(F.xxhash64("group", F.pmod(F.xxhash64("row"), F.col("parts"))))
