@@ -46,6 +46,8 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         found = rows.drop("_plain").join(stored, "_digest")
     else:
         found = rows.join(groups, ["_digest", "_plain"])
+    # Spread by id as well: a large group of copies would otherwise be ranked in the one task that joined it.
+    found = found.select("_id", "_n", "_digest", "_sha", "_best", "group_size").repartition("_digest", "_id")
     keep = F.bitwise_not(F.col("_best._turned"))
     repeat = F.row_number().over(Window.partitionBy("_digest", "_id").orderBy(F.desc("_n")))
     return found.select(
