@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 HALF_CHUNK = 64
 STRIDE = 2
 SLICE = 1 << 20
+# Characters of a text that one training row shows: a passage from anywhere in it.
+PASSAGE = 1 << 16
 
 
 @dataclass
@@ -73,7 +75,7 @@ def train(texts: list[str], labels: list[int], epochs: int = 12, batch: int = 32
         share = min(max(float(y.mean()) if len(y) else 0.5, 0.01), 0.99)
         net.weights[:], net.offset = 0, float(np.log(share / (1 - share)))
         return net
-    data = [np.frombuffer(t.encode()[:SLICE], np.uint8) for t in texts]
+    data = [np.frombuffer(t.encode(), np.uint8) for t in texts]
     weigh = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     count, width = len(net.bias), len(net.filters)
     values = [net.filters, net.bias, net.weights, np.zeros(1, np.float32)]
@@ -115,12 +117,16 @@ def in_fold(id_: Column, fold: int, folds: int = 3) -> Column:
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str, fold: int, most: int) -> tuple[list[str], list[int]]:
-    """Texts and labels outside the held-out fold: at most ``most`` of either label, chosen by a hash of the id."""
+    """Passages and labels outside the held-out fold: at most ``most`` of either label, chosen by a hash of the id.
+
+    A text of up to ``PASSAGE`` characters is taken whole; a longer one gives that many from a place the hash picks.
+    """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull() & ~in_fold(F.col(id_col), fold)).groupBy(F.col(id_col)).agg(
         F.max(label_col).alias("label"))
     order = F.xxhash64(id_col)
     chosen = known.where("label = 0").orderBy(order).limit(most).union(known.where("label = 1").orderBy(order).limit(most))
-    rows = docs.select(id_col, F.coalesce(F.substring(text_col, 1, SLICE), F.lit("")).alias("text")).join(F.broadcast(chosen), id_col).orderBy(order, "text")
+    start = F.pmod(order, F.greatest(F.length(text_col) - PASSAGE + 1, F.lit(1))).cast("int") + 1
+    rows = docs.select(id_col, F.coalesce(F.substring(F.col(text_col), start, F.lit(PASSAGE)), F.lit("")).alias("text")).join(F.broadcast(chosen), id_col).orderBy(order, "text")
     found = rows.select("text", "label").limit(4 * most).collect()
     return [r["text"] for r in found], [int(r["label"]) for r in found]
 
@@ -129,7 +135,7 @@ def quality_scorer(docs: DataFrame, labels: DataFrame, label_col: str = "quality
                    id_col: str = "doc_id", text_col: str = "text") -> Column:
     """Fit the network and return the score of ``text_col`` as a column.
 
-    The network is fitted on labelled documents outside the held-out fold, at most ``most`` per label. Labels
+    The network is fitted on passages of labelled documents outside the held-out fold, at most ``most`` per label. Labels
     other than 0 and 1 are ignored; without labels every score is 0.5.
     """
     net = train(*training_rows(docs, labels, label_col, id_col, text_col, fold, most))
