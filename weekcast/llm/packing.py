@@ -7,6 +7,7 @@ sequences per remaining gap becomes smallest, which keeps gaps varied, so later
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from weekcast.llm.bpe import MAX_CACHED_WORDS, in_portions, load_merges, packed
+from weekcast.llm.bpe import MAX_CACHED_WORDS, in_portions, packed
 
 # The split pattern of the lower-casing vocabulary with word ends.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -27,45 +28,53 @@ SEPARATOR_ID = 0
 
 
 class WordEncoder:
-    """Ids that the ``tokenizers`` library gives for texts, from a cache of white-space separated chunks."""
+    """Ids that the ``tokenizers`` library gives for texts, from a cache of white-space separated chunks.
+
+    New chunks are encoded by the library in one call; the marks at word ends tell whose the ids are.
+    """
 
     def __init__(self, path: str, max_cached: int = MAX_CACHED_WORDS):
-        self._merges, self._tokenizer = load_merges(path), Tokenizer.from_file(path)
+        self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        suffix = json.loads(self._tokenizer.to_str())["model"]["end_of_word_suffix"]
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._split = regex.compile(WORD_SPLIT).findall
         # Python splits at these control characters; the tokenizer does not take them for white space.
         self._not_space = re.compile("[\x1c-\x1f]").search
         # Up to here letters are their own normal form, so lower case is all that the library changes.
         self._hard = re.compile("[^\x00-\u02ff]|<\\|").search
-        self._max, self._cache, self._words = max_cached, {}, {}
+        self._max, self._cache = max_cached, {}
 
-    def _whole(self, text: str) -> bytes:
-        return packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, chunks: set[str]) -> None:
         new = [c for c in chunks if c not in self._cache]
         if len(self._cache) + len(new) > self._max:
             self._cache.clear()
-            self._words.clear()
             new = list(chunks)
-        # Chunks with letters beyond Latin or a special token's mark are left to the library itself.
+        # Chunks with letters beyond Latin or a special token's mark are encoded one by one.
         plain = [c for c in new if not self._hard(c)]
-        split = [[c] if c.isalpha() else [c[:-1], c[-1]] if c[-1] in ".," and c[:-1].isalpha() else self._split(c) for c in map(str.lower, plain)]
-        words = list({w for ws in split for w in ws if w not in self._words})
-        for word, ids in zip(words, self._merges.encode_words([w.encode() for w in words])):
-            self._words[word] = packed(ids)
-        for chunk, ws in zip(plain, split):
-            self._cache[chunk] = b"".join([self._words[w] for w in ws])
-        for chunk in set(new).difference(plain):
-            self._cache[chunk] = self._whole(chunk)
+        words = np.array([1 if c.isalpha() else len(self._split(c)) for c in plain], np.int64)
+        ids = self._ids(" ".join(plain))
+        stops = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(stops) == words.sum() and words.all():
+            raw, start = ids.tobytes(), 0
+            for chunk, stop in zip(plain, (4 * stops[np.cumsum(words) - 1]).tolist() if plain else []):
+                self._cache[chunk], start = raw[start:stop], stop
+        for chunk in new:
+            if chunk not in self._cache:
+                self._cache[chunk] = self._ids(chunk).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed little-endian 32-bit ids of each text."""
         chunks = [None if self._not_space(t) else (t if self._hard(t) else t.lower()).split() for t in texts]
         self._learn({c for cs in chunks if cs for c in cs})
         ids = self._cache.__getitem__
-        return [self._whole(t) if cs is None else b"".join(map(ids, cs)) for t, cs in zip(texts, chunks)]
+        return [self._ids(t).tobytes() if cs is None else b"".join(map(ids, cs)) for t, cs in zip(texts, chunks)]
 
 
 @lru_cache(maxsize=2)
