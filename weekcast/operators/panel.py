@@ -119,6 +119,20 @@ def resolve_presets(cohorts: DataFrame, presets: DataFrame, cohort_col: str = "c
     return best.select(cohort_col, *[F.col(f"_p.{f}").alias(f) for f in fields])
 
 
+def with_preset(rows: DataFrame, presets: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a city's settings to each of its rows: from its own preset, else from the one without a city.
+
+    The stored presets table is joined as it is, so Spark knows its size without a pass over ``rows``. Rows
+    without a city get NULL settings.
+    """
+    settings = F.max(F.struct(*columns))
+    own = presets.where(F.col("city").isNotNull()).groupBy("city").agg(settings.alias("_own"))
+    general = presets.where(F.col("city").isNull()).agg(settings).scalar()
+    chosen = F.when(F.col("city").isNotNull(), F.coalesce(F.col("_own"), general))
+    joined = rows.join(own, "city", "left").withColumn("_preset", chosen)
+    return joined.select(*rows.columns, *[F.col(f"_preset.{c}").alias(c) for c in columns])
+
+
 def row_positions(df: DataFrame, keys: Sequence[str] = ("district_id",), time: str = "week_start_date",
                   name: str = "rn", count_name: str | None = None) -> DataFrame:
     """Number rows 1..N by time within each series (and optionally attach N)."""

@@ -11,11 +11,10 @@ from weekcast.functions.rows import cross_products as cross_exprs
 from weekcast.functions.rows import row_stats
 from weekcast.operators import fill as fill_ops
 from weekcast.operators import windows as W
-from weekcast.operators.panel import latest_labels, latest_readings, resolve_presets
+from weekcast.operators.panel import latest_labels, latest_readings, with_preset
 from weekcast.plans.sql import labels_cte, panel_cte, preset_cte
 from weekcast.sources.tables import Tables
 from weekcast.spec import KEY, PanelSpec
-from weekcast.operators.joins import bounded_broadcast
 
 SPEC = PanelSpec()
 
@@ -26,11 +25,6 @@ def preset_values(presets: DataFrame, column: str) -> list:
     return sorted(int(r.v) for r in rows if r.v is not None)
 
 
-def _with_preset(df: DataFrame, presets: DataFrame, cols) -> DataFrame:
-    p = resolve_presets(df.select("city").distinct(), presets).select("city", *cols)
-    return df.join(bounded_broadcast(p), "city", "left")
-
-
 # ---------------------------------------------------------------- lags
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +33,7 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     x = "reanalysis_air_temp_k"
     lags = preset_values(t.model_presets, "lags")
     panel = latest_readings(t.weekly_features, [x], extra=["city"])
-    panel = _with_preset(panel, t.model_presets, ["lags"])
+    panel = with_preset(panel, t.model_presets, ["lags"])
     wide = W.lag_features(panel, [x], lags, SPEC)
     entries = F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"{x}_lag_{k}").alias("value")) for k in lags])
     long = wide.select(*KEY, "lags", F.inline(entries))
@@ -117,7 +111,7 @@ def rolling_mean_std(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     x = "reanalysis_air_temp_k"
     windows = preset_values(t.model_presets, "windows")
-    panel = _with_preset(latest_readings(t.weekly_features, [x], extra=["city"]), t.model_presets, ["windows"])
+    panel = with_preset(latest_readings(t.weekly_features, [x], extra=["city"]), t.model_presets, ["windows"])
     exprs = {}
     for n in windows:
         exprs.update(W.rolling_exprs(x, n, ("mean", "std"), SPEC))
@@ -193,7 +187,7 @@ def ewma_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted exponentially weighted mean of weekly cases with the city's preset alpha."""
     t = Tables(spark, data_dir)
     labels = latest_labels(t.weekly_cases, extra=["city"])
-    labels = _with_preset(labels, t.model_presets, ["ewma_alpha"])
+    labels = with_preset(labels, t.model_presets, ["ewma_alpha"])
     rows = labels.select(*KEY, F.col("total_cases").cast("int").alias("total_cases"), "ewma_alpha")
     out = W.ewma_series(rows, "total_cases", {"smoothed": "ewma_alpha"}, SPEC)
     return out.select(*KEY, "total_cases", "smoothed")

@@ -17,7 +17,7 @@ from weekcast.functions.numeric import finite_or_zero, safe_asinh
 from weekcast.operators import fill as fill_ops
 from weekcast.operators import sequences as Q
 from weekcast.operators import windows as W
-from weekcast.operators.panel import latest_labels, latest_readings, resolve_presets
+from weekcast.operators.panel import latest_labels, latest_readings, with_preset
 from weekcast.operators.scalers import sorted_codes
 from weekcast.plans.features import preset_values
 from weekcast.plans.sql import labels_cte, panel_cte, preset_cte
@@ -82,8 +82,7 @@ def feature_frame(t: Tables, x: str = FEATURE_X, with_labels: bool = False) -> t
     lags = preset_values(presets, "lags")
     windows = preset_values(presets, "windows")
     panel = latest_readings(t.weekly_features, [x], extra=["city", "weekofyear"])
-    p = resolve_presets(panel.select("city").distinct(), presets).select("city", "lags", "windows")
-    panel = panel.join(bounded_broadcast(p), "city", "left")
+    panel = with_preset(panel, presets, ["lags", "windows"])
     filled = fill_ops.fill_both_ways(panel, [x], SPEC, final=0.0)
     exprs = {}
     for k in lags:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from weekcast.operators import profile as P
 from weekcast.operators.joins import latest_per_key
-from weekcast.operators.panel import latest_labels, latest_readings, resolve_presets
+from weekcast.operators.panel import latest_labels, latest_readings, with_preset
 from weekcast.plans.sql import finite_sql, labels_cte, panel_cte, preset_cte
 from weekcast.sources.tables import Tables
 from weekcast.spec import KEY, READINGS
-from weekcast.operators.joins import bounded_broadcast
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,11 +217,11 @@ def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     labels = _labels_with_city(t)
-    presets = resolve_presets(labels.select("city").distinct(), t.model_presets).select("city", "folds", "fold_weeks")
     w = Window.partitionBy("district_id").orderBy("week_start_date")
     rows = labels.withColumn("rn", F.row_number().over(w)).withColumn(
         "N", F.count(F.lit(1)).over(Window.partitionBy("district_id"))
-    ).join(bounded_broadcast(presets), "city")
+    )
+    rows = with_preset(rows.where("city is not null"), t.model_presets, ["folds", "fold_weeks"])
     rows = rows.where(F.col("N") > F.col("folds") * F.col("fold_weeks"))
     back = F.col("N") - F.col("rn")
     m = F.floor(back / F.col("fold_weeks")).cast("int")

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from weekcast.models import linear as L
 from weekcast.operators import profile as P
 from weekcast.operators import splits as S
-from weekcast.operators.panel import latest_labels, latest_readings, resolve_presets
+from weekcast.operators.panel import latest_labels, latest_readings, with_preset
 from weekcast.plans.pipelines import COMPACT, compact_panel
 from weekcast.plans.sql import labels_cte, panel_cte, preset_cte
 from weekcast.session import work_path
 from weekcast.sources.store import materialize, write_versioned
 from weekcast.sources.tables import Tables
 from weekcast.spec import KEY, TRAIN_CUTOFF, PanelSpec
-from weekcast.operators.joins import bounded_broadcast
 
 SPEC = PanelSpec()
 H, T = "reanalysis_specific_humidity_g_per_kg", "reanalysis_air_temp_k"
@@ -54,8 +53,7 @@ FROM rows r JOIN c USING (district_id)
 def backtest_folds(t: Tables) -> DataFrame:
     """Expanding-fold rows (district, fold, role) over complete labelled rows, with the city's preset."""
     rows = _complete_rows(t, extra=["city"])
-    p = resolve_presets(rows.select("city").distinct(), t.model_presets).select("city", "folds", "fold_weeks")
-    rows = S.number_rows(rows.join(bounded_broadcast(p), "city"), SPEC)
+    rows = S.number_rows(with_preset(rows.where("city is not null"), t.model_presets, ["folds", "fold_weeks"]), SPEC)
     return S.expanding_folds(rows, F.col("folds"), F.col("fold_weeks"))
 
 

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.operators import splits as S
-from weekcast.operators.panel import latest_labels, resolve_presets
+from weekcast.operators.panel import latest_labels, with_preset
 from weekcast.plans.sql import labels_cte, preset_cte
 from weekcast.sources.tables import Tables
 from weekcast.spec import KEY, TRAIN_CUTOFF, PanelSpec
-from weekcast.operators.joins import bounded_broadcast
 
 SPEC = PanelSpec()
 
@@ -74,8 +73,7 @@ def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expanding-window backtest folds per district with the city's folds and fold length."""
     t = Tables(spark, data_dir)
     labels = latest_labels(t.weekly_cases, extra=["city"])
-    p = resolve_presets(labels.select("city").distinct(), t.model_presets).select("city", "folds", "fold_weeks")
-    rows = S.number_rows(labels.join(bounded_broadcast(p), "city"), SPEC)
+    rows = S.number_rows(with_preset(labels.where("city is not null"), t.model_presets, ["folds", "fold_weeks"]), SPEC)
     out = S.expanding_folds(rows, F.col("folds"), F.col("fold_weeks"))
     return out.select(*KEY, F.col("fold").cast("int"), "role")
 
