@@ -45,19 +45,33 @@ def test_params_text_sorted_by_name():
     assert text == "learning_rate=0.01,max_depth=5,subsample=0.75"
 
 
-def test_staged_predictions_end_at_model_prediction(spark):
+def test_error_curve_matches_models_refitted_with_fewer_rounds(spark):
     rows = [(float(i), float(i % 7), float((i * 3) % 11) + 0.5 * (i % 7)) for i in range(200)]
     df = TR.assemble(spark.createDataFrame(rows, "a double, b double, label double"), ["a", "b"])
-    model = TR.gbt_for({"n_estimators": 6, "max_depth": 3, "learning_rate": 0.3}, "label", None).fit(df)
-    got = TR.staged_predictions(model, model.transform(df)).select("prediction", "_staged").collect()
-    for r in got:
-        assert len(r["_staged"]) == 6
-        assert r["_staged"][-1] == pytest.approx(r["prediction"], abs=1e-9)
-    # Brute force: the MAE after m rounds from a model refitted with m rounds.
-    curve = TR.staged_mae(model, df)
-    short = TR.gbt_for({"n_estimators": 2, "max_depth": 3, "learning_rate": 0.3}, "label", None).fit(df)
-    mae2 = short.transform(df).agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
-    assert curve[1] == pytest.approx(mae2, rel=1e-9)
+    preset = {"n_estimators": 6, "max_depth": 3, "learning_rate": 0.3, "subsample": 0.8}
+    curve = TR.error_curve(TR.gbt_for(preset, "label").fit(df), df)
+    assert len(curve) == 6
+    for rounds in (1, 2, 6):
+        short = TR.gbt_for({**preset, "n_estimators": rounds}, "label").fit(df)
+        mae = short.transform(df).agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
+        assert curve[rounds - 1] == pytest.approx(mae, rel=1e-9)
+
+
+def test_stopping_round_waits_for_patience():
+    assert TR.stopping_round([5.0, 4.0, 4.0, 4.5], patience=2) == 4
+    assert TR.stopping_round([5.0, 4.0, 4.5, 3.0], patience=2) is None
+    assert TR.stopping_round([], patience=2) is None
+    assert TR.best_round([5.0, 3.0, 4.0, 3.0]) == 2
+
+
+def test_doubled_limits_give_the_curve_of_one_long_fit(spark):
+    rows = [(float(i), math.sin(i / 9) * 20) for i in range(240)]
+    df = TR.assemble(spark.createDataFrame(rows, "a double, label double"), ["a"])
+    train, held_out = df.where("a % 3 > 0"), df.where("a % 3 = 0")
+    preset = {"n_estimators": 14, "max_depth": 2, "learning_rate": 0.2}
+    long = TR.error_curve(TR.gbt_for(preset, "label").fit(train), held_out)
+    got = TR.validated_curve(preset, "label", train, held_out, patience=3, first_limit=2)
+    assert got == pytest.approx(long[:TR.stopping_round(long, 3)])
 
 
 def test_shuffled_folds_stable_and_in_range(spark):

@@ -2,9 +2,9 @@
 
 A cohort is a small named group of series (here a city) that shares one preset and one
 model. Each cohort is one distributed MLlib fit over all of its rows; cohorts are
-submitted from a thread pool so their small jobs interleave on the cluster. Boosting
-rounds cost a few Spark jobs each, so ``max_rounds`` bounds the rounds a preset may ask
-for; on a cluster it can be raised to the preset's full count.
+submitted from a thread pool so their small jobs interleave on the cluster. A boosted
+model takes up to its preset's number of rounds and ends sooner only once its error on
+held-out rows has stopped falling.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rounds a boosted model may use in the registered jobs (presets ask for 800-2000).
-MAX_ROUNDS = 10
+# Boosting ends after this many rounds without a new least error on held-out rows.
+PATIENCE = 10
 SEED = 42
 
 
@@ -26,7 +26,7 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="keep").transform(df)
 
 
-def gbt_for(preset: dict, label: str, max_rounds: int | None = MAX_ROUNDS, **override) -> GBTRegressor:
+def gbt_for(preset: dict, label: str, max_rounds: int | None = None, **override) -> GBTRegressor:
     """Squared-error boosting with a preset's settings mapped onto MLlib parameters."""
     rounds = int(preset.get("n_estimators") or 100)
     if max_rounds:
@@ -59,31 +59,54 @@ def run_parallel(fn: Callable, items: Sequence, threads: int = 8) -> list:
         return list(ex.map(fn, items))
 
 
-def staged_predictions(model, df: DataFrame, name: str = "_staged") -> DataFrame:
-    """Adds ``name``: the boosted prediction after 1, 2, ..., n rounds, as one array per row.
+def error_curve(model, df: DataFrame) -> list[float]:
+    """Mean absolute error on ``df`` of the model cut after its first, second, ... last round."""
+    return list(model.evaluateEachIteration(df, "absolute"))
 
-    The ensemble prediction after m rounds is sum_{i<m} weight_i * tree_i(x). Each tree
-    is applied as its own column; the running sums are one ``aggregate`` over the array of
-    weighted tree outputs, so the plan stays flat however many rounds there are.
+
+def stopping_round(curve: Sequence[float], patience: int = PATIENCE) -> int | None:
+    """First round that ends ``patience`` rounds without a new minimum; None while the error still falls."""
+    best, best_round = float("inf"), 0
+    for i, error in enumerate(curve, start=1):
+        if error < best:
+            best, best_round = error, i
+        elif i - best_round >= patience:
+            return i
+    return None
+
+
+def validated_curve(preset: dict, label: str, train: DataFrame, held_out: DataFrame,
+                    patience: int = PATIENCE, first_limit: int = 32) -> list[float]:
+    """Held-out error after each round, up to the stopping round or the preset's ``n_estimators``.
+
+    A fixed seed grows the same first trees whatever the limit, so the limit is doubled and the
+    model grown anew until the curve holds its stopping round.
+    """
+    most, limit = int(preset.get("n_estimators") or 100), first_limit
+    while True:
+        rounds = min(most, limit)
+        curve = error_curve(gbt_for({**preset, "n_estimators": rounds}, label).fit(train), held_out)
+        stop = stopping_round(curve, patience)
+        if stop or rounds == most:
+            return curve[:stop]
+        limit *= 2
+
+
+def best_round(curve: Sequence[float]) -> int:
+    """The first round with the least error."""
+    return min(range(len(curve)), key=lambda i: (curve[i], i)) + 1
+
+
+def fit_boosted(preset: dict, label: str, train: DataFrame):
+    """A boosted model on all of ``train`` with as many rounds as its ``held_out`` rows favour.
+
+    The preset's ``n_estimators`` is the most rounds it may take. Without held-out rows to judge
+    by, one round is fitted.
     """
-    trees, weights = model.trees, model.treeWeights
-    out = df
-    for i, tree in enumerate(trees):
-        out = tree.copy().setPredictionCol(f"_tree_{i}").transform(out)
-    weighted = F.array(*[F.lit(float(weights[i])) * F.col(f"_tree_{i}") for i in range(len(trees))])
-    init = F.struct(F.lit(0.0).alias("s"), F.array().cast("array<double>").alias("out"))
-    sums = F.aggregate(weighted, init, lambda acc, x: F.struct((acc["s"] + x).alias("s"),
-                                                              F.concat(acc["out"], F.array(acc["s"] + x)).alias("out")))
-    out = out.withColumn(name, sums["out"])
-    return out.drop(*[f"_tree_{i}" for i in range(len(trees))])
-
-
-def staged_mae(model, df: DataFrame, label: str = "label") -> list[float]:
-    """Mean absolute error of the truncated ensembles after each round (one aggregation)."""
-    p = staged_predictions(model, df).select(label, F.posexplode("_staged").alias("_round", "_p"))
-    rows = p.groupBy("_round").agg(F.avg(F.abs(F.col(label) - F.col("_p"))).alias("_mae")).collect()
-    by_round = {r["_round"] + 1: float(r["_mae"]) for r in rows}
-    return [by_round[i] for i in sorted(by_round)]
+    kept, held_out = train.where("not held_out"), train.where("held_out")
+    judged = not held_out.isEmpty() and not kept.isEmpty()
+    rounds = best_round(validated_curve(preset, label, kept, held_out)) if judged else 1
+    return gbt_for({**preset, "n_estimators": rounds}, label).fit(train)
 
 
 def importance_rows(model, features: Sequence[str]) -> list[tuple[str, float]]:

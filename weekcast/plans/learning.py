@@ -12,7 +12,7 @@ import random
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekcast.models import trees as TR
@@ -21,11 +21,12 @@ from weekcast.operators.splits import shuffled_folds
 from weekcast.plans.pipelines import cohort_features, feature_frame
 from weekcast.plans.signals import PAST_FEATURES, past_windows
 from weekcast.session import work_path
-from weekcast.sources.store import materialize
+from weekcast.sources.store import materialize, write_versioned
 from weekcast.sources.tables import Tables
 from weekcast.spec import KEY, TRAIN_CUTOFF
 
-VALIDATION = ["district_id", "week_start_date", "actual", "prediction"]
+ROWS_PER_TASK = 50_000
+HELD_OUT_SHARE = 0.2
 
 
 @dataclass
@@ -35,29 +36,59 @@ class Cohort:
     features: list
     n_train: int
     n_val: int
+    mean: float
 
+    @property
+    def parts(self) -> int:
+        """Partitions of the cohort's rows: small cohorts need one task per step of a fit."""
+        return max(1, (self.n_train + self.n_val) // ROWS_PER_TASK)
 
-def prepare(spark: SparkSession, data_dir: str, cutoff: str = TRAIN_CUTOFF) -> tuple[DataFrame, list[Cohort]]:
-    """Labelled feature rows (written once, partitioned by city) and the cohorts to fit."""
+
+def prepare(spark: SparkSession, data_dir: str, cutoff: str = TRAIN_CUTOFF,
+            target=None) -> tuple[DataFrame, list[Cohort]]:
+    """Labelled feature rows (written once, partitioned by city) and the cohorts to fit.
+
+    ``held_out`` marks the last fifth of each district's training weeks, which judge the number of
+    boosting rounds. ``district_mean`` is the mean label of the district's training weeks. The label is
+    the case count, or ``target`` of it.
+    """
     t = Tables(spark, data_dir)
     wide, _, _ = feature_frame(t, with_labels=True)
+    cases = F.col("total_cases").cast("double")
     rows = wide.where(F.col("total_cases").isNotNull()).withColumn(
         "is_train", F.col("week_start_date") < F.lit(cutoff).cast("date")
-    ).withColumn("label", F.col("total_cases").cast("double"))
+    ).withColumn("label", target(cases) if target else cases)
+    rows = with_training_marks(rows)
     rows = materialize(rows.drop("lags", "windows"), work_path(spark, "tree_rows", unique=True), partition_by=["city"])
-    counts = {r.city: (r.n_train, r.n_val) for r in rows.groupBy("city").agg(
-        F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_val")).collect()}
+    counts = {r.city: (r.n_train, r.n_val, r.mean or 0.0) for r in rows.groupBy("city").agg(
+        F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_val"),
+        F.avg(F.when(F.col("is_train"), F.col("label"))).alias("mean")).collect()}
     presets = resolve_presets(rows.select("city").distinct(), t.model_presets).collect()
     cohorts = []
     for p in sorted(presets, key=lambda r: r.city):
         d = p.asDict()
-        nt, nv = counts.get(p.city, (0, 0))
-        cohorts.append(Cohort(p.city, d, cohort_features(d["lags"] or [], d["windows"] or []), nt, nv))
+        nt, nv, mean = counts.get(p.city, (0, 0, 0.0))
+        cohorts.append(Cohort(p.city, d, cohort_features(d["lags"] or [], d["windows"] or []), nt, nv, mean))
     return rows, cohorts
 
 
-def _split(rows: DataFrame, c: Cohort):
-    sub = rows.where(F.col("city") == c.city)
+def with_training_marks(rows: DataFrame, label: str = "label") -> DataFrame:
+    """Add ``held_out`` and ``district_mean`` (null without training weeks) to rows with ``is_train``."""
+    by_week = Window.partitionBy("district_id", "is_train").orderBy("week_start_date")
+    late = F.percent_rank().over(by_week) >= 1 - HELD_OUT_SHARE
+    mean = F.avg(F.when(F.col("is_train"), F.col(label))).over(Window.partitionBy("district_id"))
+    return rows.withColumns({"held_out": F.col("is_train") & late, "district_mean": mean})
+
+
+def split_cohort(rows: DataFrame, c: Cohort):
+    """Training and validation rows of a cohort.
+
+    Boosted models learn ``deviation``, the label's distance from ``level``: the district's training
+    mean, or the cohort's for districts without training weeks. One model so serves districts of any size.
+    """
+    sub = rows.where(F.col("city") == c.city).coalesce(c.parts)
+    sub = sub.withColumn("level", F.coalesce("district_mean", F.lit(c.mean)))
+    sub = sub.withColumn("deviation", F.col("label") - F.col("level"))
     return sub.where("is_train"), sub.where(~F.col("is_train"))
 
 
@@ -84,18 +115,18 @@ VAL_SCHEMA = "district_id bigint, week_start_date date, actual int, prediction d
 
 def _validation_frame(model, val: DataFrame, features, back=None) -> DataFrame:
     p = model.transform(TR.assemble(val, features))
-    pred = F.col("prediction") if back is None else back(F.col("prediction"))
+    pred = F.col("prediction") if back is None else back
     return p.select(*KEY, F.col("total_cases").alias("actual"), pred.alias("prediction"))
 
 
-def boosted_trees(spark: SparkSession, data_dir: str, max_rounds: int = TR.MAX_ROUNDS) -> DataFrame:
+def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squared-error boosted trees per boosted-trees cohort; forecasts of the validation weeks."""
     rows, cohorts = prepare(spark, data_dir)
 
     def fit(c: Cohort):
-        train, val = _split(rows, c)
-        model = TR.gbt_for(c.preset, "label", max_rounds).fit(TR.assemble(train, c.features))
-        return _validation_frame(model, val, c.features) if c.n_val else None
+        train, val = split_cohort(rows, c)
+        model = TR.fit_boosted(c.preset, "deviation", TR.assemble(train, c.features))
+        return _validation_frame(model, val, c.features, back=F.col("prediction") + F.col("level")) if c.n_val else None
 
     return _union(TR.run_parallel(fit, _boosted(cohorts)), spark, VAL_SCHEMA)
 
@@ -105,7 +136,7 @@ def random_forest(spark: SparkSession, data_dir: str, trees: int = 100) -> DataF
     rows, cohorts = prepare(spark, data_dir)
 
     def fit(c: Cohort):
-        train, val = _split(rows, c)
+        train, val = split_cohort(rows, c)
         model = TR.forest("label", trees).fit(TR.assemble(train, c.features))
         return _validation_frame(model, val, c.features) if c.n_val else None
 
@@ -114,19 +145,17 @@ def random_forest(spark: SparkSession, data_dir: str, trees: int = 100) -> DataF
 
 def _ranked(spark, items, schema):
     df = spark.createDataFrame(items, schema)
-    from pyspark.sql import Window
-
     w = Window.partitionBy("city").orderBy(F.col("importance").desc(), F.col("feature"))
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def feature_importance(spark: SparkSession, data_dir: str, max_rounds: int = TR.MAX_ROUNDS) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of every feature of each boosted cohort's model, ranked."""
     rows, cohorts = prepare(spark, data_dir)
 
     def fit(c: Cohort):
-        train, _ = _split(rows, c)
-        model = TR.gbt_for(c.preset, "label", max_rounds).fit(TR.assemble(train, c.features))
+        train, _ = split_cohort(rows, c)
+        model = TR.fit_boosted(c.preset, "deviation", TR.assemble(train, c.features))
         return [(c.city, f, v) for f, v in TR.importance_rows(model, c.features)]
 
     items = list(itertools.chain.from_iterable(TR.run_parallel(fit, _boosted(cohorts))))
@@ -135,21 +164,20 @@ def feature_importance(spark: SparkSession, data_dir: str, max_rounds: int = TR.
 
 def _mae(model, val, features) -> float:
     p = model.transform(TR.assemble(val, features))
-    return float(p.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0])
+    return float(p.agg(F.avg(F.abs(F.col("deviation") - F.col("prediction")))).first()[0])
 
 
-def select_by_importance(spark: SparkSession, data_dir: str, threshold: float = 0.05,
-                         max_rounds: int = TR.MAX_ROUNDS) -> DataFrame:
+def select_by_importance(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
     """Keep features above the importance threshold, refit on them and compare validation MAE."""
     rows, cohorts = prepare(spark, data_dir)
 
     def fit(c: Cohort):
-        train, val = _split(rows, c)
-        full = TR.gbt_for(c.preset, "label", max_rounds).fit(TR.assemble(train, c.features))
+        train, val = split_cohort(rows, c)
+        full = TR.fit_boosted(c.preset, "deviation", TR.assemble(train, c.features))
         imp = TR.importance_rows(full, c.features)
         kept = [(f, v) for f, v in imp if v > threshold] or imp
         names = [f for f, _ in kept]
-        reduced = TR.gbt_for(c.preset, "label", max_rounds).fit(TR.assemble(train, names))
+        reduced = TR.fit_boosted(c.preset, "deviation", TR.assemble(train, names))
         before, after = _mae(full, val, c.features), _mae(reduced, val, names)
         return [(c.city, f, v, before, after) for f, v in kept]
 
@@ -158,17 +186,17 @@ def select_by_importance(spark: SparkSession, data_dir: str, threshold: float =
     return spark.createDataFrame(items, "city string, feature string, importance double, mae_before double, mae_after double")
 
 
-def select_by_vote(spark: SparkSession, data_dir: str, max_rounds: int = TR.MAX_ROUNDS) -> DataFrame:
+def select_by_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two boosted models and a forest vote for features of at least mean importance; two votes keep one."""
     rows, cohorts = prepare(spark, data_dir)
 
     def fit(c: Cohort):
-        train, _ = _split(rows, c)
+        train, _ = split_cohort(rows, c)
         data = TR.assemble(train, c.features)
         depth = int(c.preset.get("max_depth") or 6)
         models = [
-            TR.gbt_for(c.preset, "label", max_rounds).fit(data),
-            TR.gbt_for(c.preset, "label", max_rounds, maxDepth=max(1, depth // 2)).fit(data),
+            TR.fit_boosted(c.preset, "deviation", data),
+            TR.fit_boosted({**c.preset, "max_depth": max(1, depth // 2)}, "deviation", data),
             TR.forest("label").fit(data),
         ]
         votes = dict.fromkeys(c.features, 0)
@@ -188,20 +216,19 @@ def select_by_vote(spark: SparkSession, data_dir: str, max_rounds: int = TR.MAX_
 SWEEP_TREES = (25, 50, 75, 100, 125, 150)
 
 
-def holdout_sweep(spark: SparkSession, data_dir: str, counts=SWEEP_TREES, max_rounds: int = 5 * TR.MAX_ROUNDS) -> DataFrame:
+def holdout_sweep(spark: SparkSession, data_dir: str, counts=SWEEP_TREES) -> DataFrame:
     """Validation MAE of boosted models truncated to each tree count; the best count per cohort.
 
-    One model is fitted per cohort with the largest count (bounded by ``max_rounds``) and
-    every smaller count is scored from the same trees.
+    One model is fitted per cohort with the largest count, and every smaller count is scored from
+    its first trees.
     """
     rows, cohorts = prepare(spark, data_dir)
 
     def fit(c: Cohort):
-        train, val = _split(rows, c)
-        n_max = min(max(counts), max_rounds) if max_rounds else max(counts)
-        model = TR.gbt_for({**c.preset, "n_estimators": n_max}, "label", None).fit(TR.assemble(train, c.features))
-        curve = TR.staged_mae(model, TR.assemble(val, c.features))
-        maes = [(n, curve[min(n, len(curve)) - 1]) for n in counts]
+        train, val = split_cohort(rows, c)
+        model = TR.gbt_for({**c.preset, "n_estimators": max(counts)}, "deviation").fit(TR.assemble(train, c.features))
+        curve = TR.error_curve(model, TR.assemble(val, c.features))
+        maes = [(n, curve[n - 1]) for n in counts]
         best = min(maes, key=lambda x: (x[1], x[0]))[0]
         return [(c.city, n, m, n == best) for n, m in maes]
 
@@ -209,88 +236,100 @@ def holdout_sweep(spark: SparkSession, data_dir: str, counts=SWEEP_TREES, max_ro
     return spark.createDataFrame(items, "city string, n_trees int, mae double, best boolean")
 
 
-def early_stopping(spark: SparkSession, data_dir: str, patience: int = 10, max_rounds: int = 4 * TR.MAX_ROUNDS) -> DataFrame:
+def early_stopping(spark: SparkSession, data_dir: str, patience: int = TR.PATIENCE) -> DataFrame:
     """Validation MAE after each boosting round, up to the round where ``patience`` rounds pass without a new minimum."""
     rows, cohorts = prepare(spark, data_dir)
 
     def fit(c: Cohort):
-        train, val = _split(rows, c)
-        model = TR.gbt_for(c.preset, "label", max_rounds).fit(TR.assemble(train, c.features))
-        curve = TR.staged_mae(model, TR.assemble(val, c.features))
-        n = len(curve)
-        best, best_round, stop = float("inf"), 0, n
-        for i, m in enumerate(curve, start=1):
-            if m < best:
-                best, best_round = m, i
-            elif i - best_round >= patience:
-                stop = i
-                break
-        return [(c.city, i, curve[i - 1], i == best_round) for i in range(1, stop + 1)]
+        train, val = split_cohort(rows, c)
+        curve = TR.validated_curve(c.preset, "deviation", TR.assemble(train, c.features), TR.assemble(val, c.features), patience)
+        best = TR.best_round(curve)
+        return [(c.city, i, mae, i == best) for i, mae in enumerate(curve, start=1)]
 
     items = list(itertools.chain.from_iterable(TR.run_parallel(fit, [c for c in _boosted(cohorts) if c.n_val > 0])))
     return spark.createDataFrame(items, "city string, round int, mae double, is_best boolean")
 
 
+# Depth, learning rate and trees of a stack's base learners, and the settings of the learner on top.
+STACK_LEARNERS = ((5, 0.2, 10), (3, 0.3, 10), (6, 0.15, 8), (2, 0.3, 15))
+SECOND_LEARNER = {"max_depth": 4, "learning_rate": 0.2, "n_estimators": 15}
+BASES = [f"base_{i}" for i in range(len(STACK_LEARNERS))]
+
+
 def base_presets(preset: dict) -> list[dict]:
-    """Four boosted learners around a cohort preset: as given, shallower and faster, deeper and slower, small."""
-    d = int(preset.get("max_depth") or 6)
-    lr = float(preset.get("learning_rate") or 0.1)
-    return [
-        dict(preset),
-        {**preset, "max_depth": max(2, d - 2), "learning_rate": min(1.0, lr * 2)},
-        {**preset, "max_depth": min(12, d + 2), "learning_rate": lr / 2},
-        {**preset, "max_depth": 3, "learning_rate": 0.1},
-    ]
-
-
-def stacked_ensemble_parts(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 42,
-                           max_rounds: int = 3) -> tuple[DataFrame, DataFrame]:
-    """(validation forecasts, out-of-fold forecasts of the base learners) per boosted cohort.
-
-    Training rows get seeded shuffled folds; each base learner forecasts each fold from the
-    others; a second boosted learner fits on those forecasts plus the features (log target);
-    the base learners are refitted on all training rows to feed it on validation rows.
+    """The base learners, with the row and column sampling of a cohort's preset."""
+    return [{**preset, "max_depth": d, "learning_rate": r, "n_estimators": n} for d, r, n in STACK_LEARNERS]
+
+
+def stack_cohort(rows: DataFrame, scored: DataFrame, features, preset: dict, folds: int, parts: int, path: str) -> tuple[DataFrame, DataFrame]:
+    """``scored`` with the stacked ``prediction`` of ``deviation``, and the out-of-fold forecasts written to ``path``.
+
+    Each base learner forecasts every fold of ``rows`` from the other folds. The second learner fits on
+    those forecasts plus the features; base learners refitted on all rows feed it on ``scored``.
     """
-    rows, cohorts = prepare(spark, data_dir)
-    rows = rows.withColumn("label", F.log1p("label")).withColumn("fold", shuffled_folds(folds, seed, KEY))
-    bases = [f"base_{i}" for i in range(4)]
+    train = TR.assemble(rows, features)
+    specs = base_presets(preset)
+    oof = None
+    for k in range(1, folds + 1):
+        part, others = train.where(F.col("fold") == k), train.where(F.col("fold") != k)
+        if part.isEmpty() or others.isEmpty():
+            continue
+        for name, s in zip(BASES, specs):
+            part = TR.gbt_for(s, "deviation").fit(others).setPredictionCol(name).transform(part)
+        part = part.drop("features")
+        oof = part if oof is None else oof.unionByName(part)
+    if oof is None:  # a single fold has no other rows to learn from
+        oof = rows.withColumns({name: F.lit(0.0) for name in BASES})
+    oof = materialize(oof, path).coalesce(parts)
+    second = TR.gbt_for({**preset, **SECOND_LEARNER}, "deviation").fit(TR.assemble(oof, BASES + list(features)))
+    out = TR.assemble(scored, features)
+    for name, s in zip(BASES, specs):
+        out = TR.gbt_for(s, "deviation").fit(train).setPredictionCol(name).transform(out)
+    return second.transform(TR.assemble(out.drop("features"), BASES + list(features))), oof
+
+
+def stacked_ensemble_parts(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """(validation forecasts, out-of-fold forecasts of the base learners) per boosted cohort, on log counts."""
+    rows, cohorts = prepare(spark, data_dir, target=F.log1p)
+    rows = rows.withColumn("fold", shuffled_folds(folds, seed, KEY))
+    base = work_path(spark, "stacked_ensemble", unique=True)
 
     def fit(c: Cohort):
-        train, val = _split(rows, c)
-        train = TR.assemble(train, c.features)
-        specs = base_presets(c.preset)
-        oof = None
-        for k in range(1, folds + 1):
-            part = train.where(F.col("fold") == k).select(*KEY, "fold", "label", "features")
-            for i, s in enumerate(specs):
-                m = TR.gbt_for(s, "label", max_rounds).fit(train.where(F.col("fold") != k))
-                part = m.setPredictionCol(bases[i]).transform(part)
-            oof = part if oof is None else oof.unionByName(part)
-        oof = oof.select(*KEY, "fold", *bases)
-        meta_rows = train.drop("features").join(oof.drop("fold"), KEY)
-        meta_cols = bases + list(c.features)
-        meta = TR.gbt_for(c.preset, "label", max_rounds).fit(TR.assemble(meta_rows, meta_cols))
-        v = TR.assemble(val, c.features)
-        for i, s in enumerate(specs):
-            v = TR.gbt_for(s, "label", max_rounds).fit(train).setPredictionCol(bases[i]).transform(v)
-        v = v.drop("features")
-        out = _validation_frame(meta, v, meta_cols, back=F.expm1) if c.n_val else None
-        return out, oof.withColumn("city", F.lit(c.city))
+        train, val = split_cohort(rows, c)
+        scored, oof = stack_cohort(train, val, c.features, c.preset, folds, c.parts, f"{base}/cohort={c.city}")
+        out = scored.select(*KEY, F.col("total_cases").alias("actual"), F.expm1(F.col("prediction") + F.col("level")).alias("prediction"))
+        return out if c.n_val else None, oof.select(*KEY, "fold", *BASES, F.lit(c.city).alias("city"))
 
     res = TR.run_parallel(fit, _boosted(cohorts))
     val = _union([r[0] for r in res], spark, VAL_SCHEMA)
     oof = _union([r[1] for r in res], spark,
-                 "district_id bigint, week_start_date date, fold int, " + ", ".join(f"{b} double" for b in bases) + ", city string")
+                 "district_id bigint, week_start_date date, fold int, " + ", ".join(f"{b} double" for b in BASES) + ", city string")
     return val, oof
 
 
 def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation forecasts of a stacked ensemble of four boosted learners per cohort."""
-    return stacked_ensemble_parts(spark, data_dir)[0]
+    """Validation forecasts of a stacked ensemble of four boosted learners per cohort.
+
+    The base learners' out-of-fold forecasts are written as a table under the shared work folder.
+    """
+    val, oof = stacked_ensemble_parts(spark, data_dir)
+    write_versioned(oof, work_path(spark, "out_of_fold", unique=True))
+    return val
+
+
+# Boosting over windows has no preset of its own; the rounds end by the stopping rule.
+WINDOW_PRESET = {"max_depth": 5, "learning_rate": 0.1, "n_estimators": 1000}
+
 
+def window_cohorts(rows: DataFrame) -> list[Cohort]:
+    """The cohorts of rows whose ``features`` are windows, counting labelled rows only."""
+    seen = rows.where("label is not null").groupBy("city").agg(
+        F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_val"),
+        F.avg(F.when(F.col("is_train"), F.col("label"))).alias("mean")).collect()
+    return [Cohort(r.city, WINDOW_PRESET, ["features"], r.n_train, r.n_val, r.mean or 0.0) for r in sorted(seen, key=lambda r: r.city or "")]
 
-def window_regression(spark: SparkSession, data_dir: str, cutoff: str = TRAIN_CUTOFF,
-                      max_rounds: int = TR.MAX_ROUNDS) -> DataFrame:
+
+def window_regression(spark: SparkSession, data_dir: str, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
     """Learn the label from ten past rows of nine readings (90 min-max scaled inputs) per cohort."""
     t = Tables(spark, data_dir)
     samples = past_windows(spark, data_dir)
@@ -303,20 +342,18 @@ def window_regression(spark: SparkSession, data_dir: str, cutoff: str = TRAIN_CU
     stats = stats.groupBy("city").agg(F.sort_array(F.collect_list(F.struct("pos", "lo", "hi"))).alias("_s"))
     x = x.join(stats, "city")
     scaled = F.zip_with("flat", "_s", lambda v, s: F.when(s["hi"] > s["lo"], (v - s["lo"]) / (s["hi"] - s["lo"])).otherwise(F.lit(0.0)))
-    x = x.withColumn("features", array_to_vector(scaled)).withColumn("label_d", F.col("label").cast("double"))
-    x = materialize(x.select(*KEY, "city", "is_train", "label", "label_d", "features"),
-                    work_path(spark, "window_rows", unique=True), partition_by=["city"])
-    cities = [r.city for r in x.groupBy("city").agg(F.count_if("is_train").alias("n")).where("n > 0").collect()]
-
-    def fit(c):
-        sub = x.where(F.col("city") == c)
-        m = TR.gbt_for({"max_depth": 5, "learning_rate": 0.1, "n_estimators": max_rounds}, "label_d", max_rounds).fit(
-            sub.where("is_train"))
-        p = m.transform(sub.where(~F.col("is_train")))
-        return p.select(*KEY, F.col("label").alias("actual"), "prediction")
+    x = x.withColumn("features", array_to_vector(scaled))
+    x = with_training_marks(x.select(*KEY, "city", "is_train", "label", "features"))
+    x = materialize(x, work_path(spark, "window_rows", unique=True), partition_by=["city"])
+    cohorts = window_cohorts(x)
+
+    def fit(c: Cohort):
+        train, val = split_cohort(x, c)
+        p = TR.fit_boosted(c.preset, "deviation", train).transform(val)
+        return p.select(*KEY, F.col("label").alias("actual"), (F.col("prediction") + F.col("level")).alias("prediction"))
 
     assert width == 90
-    return _union(TR.run_parallel(fit, sorted(cities)), spark, VAL_SCHEMA)
+    return _union(TR.run_parallel(fit, [c for c in cohorts if c.n_train > 0]), spark, VAL_SCHEMA)
 
 
 GRID_RATES = (0.01, 0.05, 0.1)
@@ -333,8 +370,6 @@ def grid_search(spark: SparkSession, data_dir: str, rates=GRID_RATES, folds: int
     t = Tables(spark, data_dir)
     depths = [int(d) for d in _choices(t.search_space, "max_depth")]
     rows, cohorts = prepare(spark, data_dir)
-    from pyspark.sql import Window
-
     w = Window.partitionBy("district_id").orderBy("week_start_date")
     rows = rows.where("is_train").withColumn("fold", F.ntile(folds).over(w))
     jobs = [(c, d, r, k) for c in cohorts if c.n_train > 0 for d in depths for r in rates for k in range(1, folds + 1)]
@@ -387,8 +422,6 @@ def _search_rows(spark: SparkSession, data_dir: str, folds: int, seed: int):
     t = Tables(spark, data_dir)
     space = [r.asDict() for r in t.search_space.collect()]
     rows, cohorts = prepare(spark, data_dir)
-    from pyspark.sql import Window
-
     w = Window.partitionBy("district_id").orderBy("week_start_date")
     u = F.pmod(F.xxhash64(F.lit(seed), *KEY), F.lit(1 << 30)) / float(1 << 30)
     rows = rows.where("is_train").withColumn("fold", F.ntile(folds).over(w)).withColumn("_u", u)

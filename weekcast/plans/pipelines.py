@@ -71,19 +71,33 @@ LEFT JOIN districts d USING (district_id) LEFT JOIN codes ON codes.city = d.city
 FEATURE_X = "reanalysis_specific_humidity_g_per_kg"
 
 
-def feature_frame(t: Tables, x: str = FEATURE_X, with_labels: bool = False) -> tuple[DataFrame, list[int], list[int]]:
+def with_template_weeks(panel: DataFrame, template: DataFrame) -> DataFrame:
+    """Add a row without readings for every template week that a district of the panel lacks."""
+    city = panel.groupBy("district_id").agg(F.max_by("city", "week_start_date").alias("city"))
+    weeks = template.select(*KEY, "weekofyear").dropDuplicates(KEY).join(panel.select(*KEY), KEY, "left_anti")
+    return panel.unionByName(weeks.join(city, "district_id"), allowMissingColumns=True)
+
+
+def feature_frame(t: Tables, x: str = FEATURE_X, with_labels: bool = False,
+                  template: DataFrame | None = None) -> tuple[DataFrame, list[int], list[int]]:
     """Wide feature table for every preset's lags and windows, with the row's preset arrays.
 
     x is filled forward, backward, then with 0 per district; ``x_lag_k`` is x k rows
     earlier (0 when absent); ``x_mean_n``/``x_std_n`` are trailing statistics over n rows
     (a deviation of one value is 0); ``week_sin``/``week_cos`` encode the stored week.
+    With a ``template`` to forecast, its weeks are added and x is never filled from later weeks.
     """
     presets = t.model_presets
     lags = preset_values(presets, "lags")
     windows = preset_values(presets, "windows")
     panel = latest_readings(t.weekly_features, [x], extra=["city", "weekofyear"])
+    if template is not None:
+        panel = with_template_weeks(panel, template)
     panel = with_preset(panel, presets, ["lags", "windows"])
-    filled = fill_ops.fill_both_ways(panel, [x], SPEC, final=0.0)
+    if template is None:
+        filled = fill_ops.fill_both_ways(panel, [x], SPEC, final=0.0)
+    else:
+        filled = fill_ops.forward_fill(panel, [x], SPEC).fillna(0.0, [x])
     exprs = {}
     for k in lags:
         exprs[f"x_lag_{k}"] = F.coalesce(W.lag_expr(x, k, SPEC), F.lit(0.0))
