@@ -197,3 +197,16 @@ def test_shards_are_even_gapless_and_keep_copies(spark, nothing):
     apart = got[got.doc_id < 400].assign(pair=lambda d: d.doc_id // 2).groupby("pair").shard.nunique()
     assert (apart == 1).mean() > 0.95
     assert sharding.assign_shards(nothing).count() == 0
+
+
+def test_shards_gather_large_groups_and_move_small_ones_whole(spark):
+    """A third of all rows fills about 8 of 24 shards, and a quarter of a shard lies in one."""
+    text = lambda k: "large" if k < 8000 else "small" if k < 8250 else f"{k:05}"
+    got = sharding.assign_shards(spark.createDataFrame([(k, text(k), None, None, None, None) for k in range(24000)], SCHEMA)).toPandas()
+    assert got.groupby("shard").size().agg(lambda n: n.max() - n.min()) <= 2
+    assert got[got.doc_id < 8000].groupby("shard").size().nlargest(9).sum() > 0.99 * 8000
+    assert got[(got.doc_id >= 8000) & (got.doc_id < 8250)].shard.nunique() == 1
+    copies = spark.createDataFrame([(k, f"{k // 8:05}", None, None, None, None) for k in range(24000)], SCHEMA)
+    got = sharding.assign_shards(copies).toPandas()
+    assert got.groupby("shard").size().agg(lambda n: n.max() - n.min()) <= 2
+    assert (got.groupby(got.doc_id // 8).shard.nunique() > 1).sum() <= 3 * 24

@@ -1,11 +1,13 @@
 """Assignment of documents to shards of near equal size that keeps linked documents together.
 
-Balanced label propagation: in every round documents ask to move to the shard that holds most of their
-group, and as many may move as the shard has room for. A last step evens out what is left.
+Balanced label propagation: in every round the documents of a group ask for the shards that can hold most of
+it, and as many may move as these have room for. Unlinked documents fill the rest, and a last step evens out.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,39 +49,55 @@ def _lookup(values: list, index: Column, kind: str) -> Column:
     return F.get(F.array(*[F.lit(v).cast(kind) for v in values]), index)
 
 
-def propagate(rows: DataFrame, shards: int, rounds: int, slack: float) -> DataFrame:
-    """Move linked rows towards the shard of their group with the most bytes that still has room.
+def _ends(parts: list) -> list[float]:
+    """Where each part ends if all lie on a line from 0 to 1."""
+    total = sum(parts) or 1
+    return [end / total for end in accumulate(parts)]
+
+
+def _part(ends: Column) -> Column:
+    """The part on the line of :func:`_ends` that a row falls on, drawn by its hash."""
+    draw = F.shiftrightunsigned(F.xxhash64("row", F.lit(1)), 11) / F.lit(1 << 53)
+    return F.least(F.size(F.filter(ends, lambda e: e <= draw)), F.size(ends) - 1)
+
+
+def propagate(held: dict[str, dict[int, int]], other: list[int], quota: int, rounds: int) -> dict[str, dict[int, int]]:
+    """Gather groups in as few shards as have room, from the bytes per shard in ``held`` to new ones.
 
-    ``rows`` has row, size, group (null: no links), order and shard. Neighbours are counted per group and
-    shard, so a round costs as much as there are rows, however large a group is. Of the rows that ask for a
-    shard a share is let in that fits its free room, chosen by hash. Only groups that started in parts can
-    ask, and :func:`assign_shards` starts at most ``8 * shards`` of them so; that list is broadcast.
+    Only linked documents count against a shard's ``quota``: those in ``held`` and the ``other`` bytes, which
+    stay. A group prefers shards that can hold most of it, then those that already do, and moves only if it
+    then lies in fewer shards, the largest group first.
     """
-    for turn in range(rounds):
-        loads = _loads(rows, shards)
-        most = int(sum(loads) / shards * (1 + slack))
-        room = [max(0, most - n) for n in loads]
-        held = rows.where("group is not null").groupBy("group", "shard").agg(F.sum("size").alias("n"))
-        open_ = _lookup(room, F.col("shard"), "long") > 0
-        best = held.groupBy("group").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct(F.col("n"), (-F.col("shard")).alias("s"))).alias("top"),
-                                         F.max(F.when(open_, F.struct(F.col("n"), (-F.col("shard")).alias("s")))).alias("free"))
-        # The group's main shard stays; its other rows go there, or to the fullest one with room.
-        want = best.where("parts > 1").select("group", (-F.col("top.s")).alias("home"), (-F.col("free.s")).alias("to"))
-        asked = rows.join(F.broadcast(want), "group", "left").withColumn("to", F.when((F.col("shard") != F.col("home")) & (F.col("to") != F.col("shard")), F.col("to")))
-        demand = {r["to"]: int(r["n"]) for r in asked.where("to is not null").groupBy("to").agg(F.sum("size").alias("n")).collect()}
-        if not demand:
+    held, taken = dict(held), list(other)
+    for own in held.values():
+        for s, n in own.items():
+            taken[s] += n
+    for _ in range(rounds):
+        moved = False
+        for group in sorted(held, key=lambda g: (-sum(held[g].values()), g)):
+            own, new = held[group], {}
+            size = left = sum(own.values())
+            if len(own) == 1:
+                continue
+            fits = [min(size, max(0, quota - n + own.get(s, 0))) for s, n in enumerate(taken)]
+            for s in sorted(range(len(taken)), key=lambda s: (-fits[s], -own.get(s, 0), s)):
+                if left and fits[s]:
+                    new[s] = min(left, fits[s])
+                    left -= new[s]
+            if not left and len(new) < len(own):
+                for s in own.keys() | new.keys():
+                    taken[s] += new.get(s, 0) - own.get(s, 0)
+                held[group], moved = new, True
+        if not moved:
             break
-        share = [min(1.0, room[s] / demand[s]) if demand.get(s) else 0.0 for s in range(shards)]
-        draw = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(1 << 30)) / F.lit(1 << 30)
-        moves = F.col("to").isNotNull() & (draw < _lookup(share, F.col("to"), "double"))
-        rows = _stored(asked.withColumn("shard", F.when(moves, F.col("to")).otherwise(F.col("shard"))).select(*rows.columns), f"round-{turn}")
-    return rows
+    return held
 
 
 def even_out(rows: DataFrame, shards: int, lots: int) -> DataFrame:
     """Move rows from too full to too empty shards until sizes differ by about one row.
 
-    Rows without links come last in a shard's order, so they move first.
+    Rows without links come last in a shard's order, so they move first. Before them lie small groups, each in
+    one piece, so they move as a whole but for those at a border.
     """
     loads = _loads(rows, shards)
     total = sum(loads)
@@ -106,30 +124,42 @@ def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = 5, slack: flo
     Size is the text's UTF-8 bytes plus 8. Documents with equal texts are linked and share a shard as far
     as shard sizes stay near equal. ``slot`` numbers a shard's documents from 0 without gaps. Null texts
     have no bytes and no links, null ids are placed like others, repeated rows each get a slot, an empty
-    table gives no rows, and other columns are dropped. Rounds are written to the shared checkpoint folder.
+    table gives no rows, and other columns are dropped. Linked documents leave the share ``slack`` of a shard to
+    others, as far as there are any. Steps are written to the shared checkpoint folder.
     """
     raw = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     base = docs.select(F.col(id_col).alias("id"), (F.octet_length(raw) + ROW_BYTES).cast("long").alias("size"), F.crc32(raw).alias("crc"),
                        F.when(F.length(text_col) > 0, F.md5(raw)).alias("text_id"), F.monotonically_increasing_id().alias("row"))
     base = _stored(base, "documents")
-    count = base.count()
+    count, total = base.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     lots = max(1, min(1 << 20, count // 50_000))
     # Small groups start together; large ones start in parts, which gather as far as shards have room.
-    share = base.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] / shards / 8 + 1
-    linked = base.where("text_id is not null").groupBy("text_id").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes")).where("n > 1").select(
-        "text_id", F.col("text_id").alias("group"), F.ceil(F.col("bytes") / share).alias("parts"))
+    linked = _stored(base.where("text_id is not null").groupBy("text_id").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes")).where("n > 1").select(
+        "text_id", "bytes", F.ceil(F.col("bytes") / (total / shards / 8 + 1)).alias("parts")), "links")
+    starts = linked.withColumn("part", F.explode(F.sequence(F.lit(1).cast("long"), "parts"))).withColumn(
+        "shard", F.pmod(F.xxhash64("text_id", "part"), F.lit(shards)).cast("int")).withColumn("size", F.ceil(F.col("bytes") / F.col("parts")))
+    small = _loads(starts.where("parts = 1"), shards)
+    held: dict[str, dict[int, int]] = {}
+    for r in starts.where("parts > 1").groupBy("text_id", "shard").agg(F.sum("size").alias("n")).collect():
+        held.setdefault(r["text_id"], {})[r["shard"]] = int(r["n"])
+    together = sum(small) + sum(sum(own.values()) for own in held.values())
+    held = propagate(held, small, int(max(total * (1 - slack), together) // shards + 1), rounds)
+    free = [max(0, total // shards - n - sum(own.get(s, 0) for own in held.values())) for s, n in enumerate(small)]
     # Fewer than 8 * shards groups can hold more than a share each; they are broadcast, so none of them meets
     # in one task. Texts that are no key of the second join get one of their own, which spreads them.
-    large = linked.where("parts > 1").select("text_id", F.col("group").alias("large"), F.col("parts").alias("large_parts"))
+    large = docs.sparkSession.createDataFrame([(g, list(own), _ends(list(own.values()))) for g, own in held.items()], "text_id string, homes array<int>, ends array<double>")
     rows = base.join(F.broadcast(large), "text_id", "left")
-    rows = rows.withColumn("text_id", F.when(F.col("large").isNull() & F.col("text_id").isNotNull(), F.col("text_id")).otherwise(F.hex("row")))
-    rows = rows.join(linked.where("parts = 1"), "text_id", "left").withColumn("group", F.coalesce("large", "group")).withColumn(
-        "parts", F.coalesce("large_parts", "parts")).drop("text_id", "large", "large_parts")
-    spread = F.shiftrightunsigned(F.xxhash64("row"), 3)
-    order = F.when(F.col("group").isNull(), spread + F.lit(1 << 61)).otherwise(spread)
-    start = F.when(F.col("group").isNull(), F.xxhash64("row")).otherwise(F.xxhash64("group", F.pmod(F.xxhash64("row"), F.col("parts"))))
-    rows = rows.withColumn("order", order).withColumn("shard", F.pmod(start, F.lit(shards)).cast("int")).drop("parts")
-    placed = even_out(propagate(_stored(rows, "start"), shards, rounds, slack), shards, lots)
+    rows = rows.withColumn("text_id", F.when(F.col("homes").isNull() & F.col("text_id").isNotNull(), F.col("text_id")).otherwise(F.hex("row")))
+    rows = rows.join(starts.where("parts = 1").select("text_id", "bytes", F.col("shard").alias("home")), "text_id", "left")
+    # Large groups come first in a shard, then small ones, each on a stretch as long as its share of all bytes.
+    spread = F.shiftrightunsigned(F.xxhash64("row"), 4)
+    stretch = F.shiftrightunsigned(F.xxhash64("text_id"), 5) + (F.col("bytes") / F.lit(max(1, total)) * F.shiftrightunsigned(F.xxhash64("row"), 5)).cast("long")
+    order = F.when(F.col("homes").isNotNull(), spread).when(F.col("home").isNotNull(), stretch + F.lit(1 << 60)).otherwise(
+        F.shiftrightunsigned(F.xxhash64("row"), 3) + F.lit(1 << 61))
+    unlinked = _part(F.array(*[F.lit(e) for e in _ends(free if any(free) else [1] * shards)]))
+    shard = F.when(F.col("homes").isNotNull(), F.get("homes", _part(F.col("ends")))).otherwise(F.coalesce("home", unlinked))
+    rows = rows.select("id", "size", "crc", "row", order.alias("order"), shard.cast("int").alias("shard"))
+    placed = even_out(_stored(rows, "start"), shards, lots)
     slots = running_total(_stored(placed, "placed"), "shard", "order", F.lit(1), "slot", lots)
     return slots.select(F.col("id").alias(id_col), "size", F.col("crc").alias("text_crc32"), F.lit("bytes").alias("law"), "shard",
                         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
