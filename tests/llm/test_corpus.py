@@ -57,6 +57,12 @@ def test_cleaning_drops_lines_and_rejects_documents(spark):
     assert set(out) == {1, 2} and out[2].text == good and out[2].n_chars == len(good) and out[1].kept == "x"
 
 
+def test_long_lines_may_mention_a_boilerplate_phrase(spark):
+    article = " ".join(f"word{k}" for k in range(300)) + " and the privacy policy " + " ".join(f"term{k}" for k in range(300)) + "."
+    docs = spark.createDataFrame([(1, article + "\nRead our Privacy Policy and Terms of Service.", None, None, 0, None)], SCHEMA)
+    assert [r.text for r in quality_rules.clean_documents(docs).collect()] == [article]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("com/", "allow"), ("bad.com/en/", "block"), ("www.bad.com/en/", "allow"), (None, "block")], "rule string, verdict string")
     urls = {"http://BAD.com/en/1?x": "bad.com/en/", "https://www.bad.com/en/": "www.bad.com/en/", "http://a.bad.com/en/": "bad.com/en/",

@@ -17,8 +17,8 @@ class LineRules:
     """Limits of the line rules and of the verdict on the whole text.
 
     A line fails if more than ``max_marks`` of its non-space characters are punctuation or symbols (one mark is free), if it has
-    more than ``max_separators`` menu separators for each space, or if it holds a ``boilerplate`` phrase. A
-    text stays if its kept lines hold more than ``min_left`` of its characters.
+    more than ``max_separators`` menu separators for each space, or if ``boilerplate`` phrases make up more than
+    ``max_boilerplate`` of its characters, so a long line may mention one. A text stays if its kept lines hold more than ``min_left`` of its characters.
     """
 
     punctuation: str = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»„“”‘’…–—•¡¿"
@@ -28,6 +28,7 @@ class LineRules:
     boilerplate: tuple[str, ...] = (
         "enable javascript", "accept cookies", "accept all cookies", "cookie policy", "privacy policy", "terms of use",
         "terms of service", "skip to content", "skip to main content", "click here to", "subscribe to our", "lorem ipsum")
+    max_boilerplate: float = 0.1
     min_left: float = 0.5
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -41,12 +42,17 @@ def _names(text: Column, phrases: tuple[str, ...]) -> Column:
     return reduce(Column.__or__, [F.contains(text, F.lit(p)) for p in phrases])
 
 
+def _phrase_chars(text: Column, phrases: tuple[str, ...]) -> Column:
+    return F.length(text) - F.length(reduce(lambda left, p: F.replace(left, F.lit(p), F.lit("")), phrases, text))
+
+
 def _fails(line: Column, rules: LineRules, phrase_in_text: Column) -> Column:
     """Whether a line breaks the punctuation, navigation or boilerplate rule; blank lines pass."""
     length = F.length(line)
     count = lambda characters: length - F.length(_without(line, characters))
     return (count(rules.punctuation) - 1 > rules.max_marks * (length - count(SPACES))) | (
-        count(rules.separators) > rules.max_separators * count(" ")) | (phrase_in_text & _names(F.lower(line), rules.boilerplate))
+        count(rules.separators) > rules.max_separators * count(" ")) | (
+            phrase_in_text & _names(F.lower(line), rules.boilerplate) & (_phrase_chars(F.lower(line), rules.boilerplate) > rules.max_boilerplate * length))
 
 
 def _judged(base: DataFrame, rules: LineRules) -> DataFrame:
