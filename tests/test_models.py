@@ -145,3 +145,23 @@ def test_random_search_rows_per_cohort(spark, sf_mid):
     texts = {(r.city, r.candidate): r.params for r in rows}
     assert len({v for (c, i), v in texts.items()}) == 2
     assert all(r.mse is None or r.mse >= 0 for r in rows)
+
+
+def test_every_district_gets_seasonal_forecasts_or_a_reason(spark, sf_mid):
+    from weekcast.plans.diagnostics import sarima_forecast
+
+    rows = sarima_forecast(spark, sf_mid).collect()
+    districts = {r.district_id for r in spark.read.parquet(f"{sf_mid}/weekly_cases.parquet").select("district_id").distinct().collect()}
+    assert {(r.district_id, r.step) for r in rows} == {(d, k) for d in districts for k in range(1, 27)}
+    assert len(rows) == 26 * len(districts) and all((r.forecast is None) == (r.reason is not None) for r in rows)
+    assert {r.reason is None for r in rows} == {True, False}
+
+
+def test_automatic_orders_forecast_far_template_weeks(spark, sf_small, tmp_path):
+    from weekcast.plans.diagnostics import auto_arima
+
+    spark.read.parquet(f"{sf_small}/weekly_cases.parquet").write.parquet(f"{tmp_path}/weekly_cases.parquet")
+    template = spark.read.parquet(f"{sf_small}/forecast_template.parquet")
+    template.withColumn("week_start_date", F.date_add("week_start_date", 7 * 200)).write.parquet(f"{tmp_path}/forecast_template.parquet")
+    fitted = auto_arima(spark, str(tmp_path)).where("p is not null").collect()
+    assert fitted and all(r.step > 156 and r.forecast is not None for r in fitted)

@@ -210,8 +210,10 @@ def stationarity_frame(pdf: pd.DataFrame, key: str, value: str, min_rows: int =
     return pd.DataFrame([{key: pdf[key].iloc[0], **r}])[cols]
 
 
-def auto_arima_frame(pdf: pd.DataFrame, key: str, value: str, steps: int, min_rows: int = 30) -> pd.DataFrame:
+def auto_arima_frame(pdf: pd.DataFrame, key: str, value: str, until: str, min_rows: int = 30) -> pd.DataFrame:
+    """Orders and forecasts of one series, up to the week in its column ``until``."""
     pdf = pdf.sort_values("week_start_date")
+    steps = max(0, (pd.Timestamp(pdf[until].iloc[0]) - pd.Timestamp(pdf["week_start_date"].iloc[-1])).days // 7)
     y = pdf[value].to_numpy(dtype=float)
     cols = [key, "last_week", "p", "d", "q", "aic", "forecasts"]
     if len(y) < min_rows or np.var(y) == 0:
@@ -225,20 +227,23 @@ def auto_arima_frame(pdf: pd.DataFrame, key: str, value: str, steps: int, min_ro
 
 
 def sarima_frame(pdf: pd.DataFrame, key: str, value: str, order, seasonal, period: int, steps: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("week_start_date")
-    y = pdf[value].to_numpy(dtype=float)
+    """Forecasts and bounds of one series; they are null with a ``reason`` where it cannot be fitted."""
+    y = pdf.dropna(subset=[value]).sort_values("week_start_date")[value].to_numpy(dtype=float)
     p, d, q = order
     sp, sd, sq = seasonal
-    cols = [key, "step", "forecast", "lower", "upper"]
+    cols = [key, "step", "forecast", "lower", "upper", "reason"]
+    result = lambda mean, lo, hi, reason: pd.DataFrame({
+        key: pdf[key].iloc[0], "step": np.arange(1, steps + 1), "forecast": mean, "lower": lo, "upper": hi, "reason": reason})[cols]
     diff = difference_operator(d, sd, period)
-    if len(y) <= len(diff) + 3 * (max(q, sq * period) + 10) or np.var(y) == 0:
-        return pd.DataFrame(columns=cols)
+    least = len(diff) + 3 * (max(q, sq * period) + 10) + 1
+    if len(y) < least:
+        return result(None, None, None, f"fewer than {least} reported weeks")
+    if np.var(y) == 0:
+        return result(None, None, None, "all reported weeks are equal")
     w = np.convolve(y, diff)[len(diff) - 1: len(y)]
     ar_lags = sorted(set(range(1, p + 1)) | {k * period + j for k in range(1, sp + 1) for j in range(0, p + 1)})
     ma_lags = sorted(set(range(1, q + 1)) | {k * period for k in range(1, sq + 1)})
     fit = hannan_rissanen(w, ar_lags, ma_lags, long_order=max(20, q + 5))
     if fit is None:
-        return pd.DataFrame(columns=cols)
-    mean, lo, hi = forecast(y, d, sd, period, fit, steps)
-    return pd.DataFrame({key: pdf[key].iloc[0], "step": np.arange(1, steps + 1), "forecast": mean,
-                         "lower": lo, "upper": hi})[cols]
+        return result(None, None, None, "too few reported weeks for the seasonal lags")
+    return result(*forecast(y, d, sd, period, fit, steps), None)

@@ -120,9 +120,9 @@ SELECT district_id, step::INTEGER AS step, y1 AS forecast FROM f WHERE step >= 1
 """
 
 
-def _by_district(series: DataFrame, fn, schema: str) -> DataFrame:
+def _by_district(series: DataFrame, fn, schema: str, *extra: str) -> DataFrame:
     """Run a per-series NumPy routine on each district's (date, value) rows."""
-    return series.select("district_id", "week_start_date", F.col("total_cases").cast("double").alias("y")).groupBy(
+    return series.select("district_id", "week_start_date", F.col("total_cases").cast("double").alias("y"), *extra).groupBy(
         "district_id").applyInPandas(fn, schema)
 
 
@@ -134,21 +134,22 @@ def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_district(_series(spark, data_dir), lambda pdf: arima.stationarity_frame(pdf, "district_id", "y"), schema)
 
 
-def auto_arima(spark: SparkSession, data_dir: str, horizon: int = 156) -> DataFrame:
+def auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district, ARIMA orders chosen by a stepwise AIC search, forecasting every template week.
 
-    Weeks are counted from the district's last reported week; template weeks beyond the
-    horizon, and districts that cannot be fitted, get NULL forecasts.
+    Weeks are counted from the district's last reported week to its last template week. Template weeks
+    before that, and districts that cannot be fitted, get NULL forecasts.
     """
     from weekcast.models import arima
 
     schema = ("district_id bigint, last_week date, p int, d int, q int, aic double, forecasts array<double>")
-    fits = _by_district(_series(spark, data_dir),
-                        lambda pdf: arima.auto_arima_frame(pdf, "district_id", "y", horizon), schema)
     tpl = Tables(spark, data_dir).forecast_template.select("slot_id", "district_id", "week_start_date")
+    last = tpl.groupBy("district_id").agg(F.max("week_start_date").alias("until"))
+    series = _series(spark, data_dir).join(last, "district_id")
+    fits = _by_district(series, lambda pdf: arima.auto_arima_frame(pdf, "district_id", "y", "until"), schema, "until")
     j = tpl.join(fits, "district_id", "left")
     h = (F.datediff("week_start_date", "last_week") / 7).cast("int")
-    fc = F.when((h >= 1) & (h <= horizon), F.element_at("forecasts", h))
+    fc = F.when(h >= 1, F.get("forecasts", h - 1))
     return j.select("slot_id", "district_id", "week_start_date", "p", "d", "q", h.alias("step"), fc.alias("forecast"))
 
 
@@ -160,9 +161,12 @@ SARIMA_PERIOD = 100
 
 def sarima_forecast(spark: SparkSession, data_dir: str, steps: int = 26, order=SARIMA_ORDER,
                     seasonal=SARIMA_SEASONAL, period: int = SARIMA_PERIOD) -> DataFrame:
-    """Seasonal ARIMA forecasts of weekly cases with 95 percent bounds per district."""
+    """Seasonal ARIMA forecasts of weekly cases with 95 percent bounds per district.
+
+    Districts that cannot be fitted, such as those with a short history, get NULL forecasts and a ``reason``.
+    """
     from weekcast.models import arima
 
-    schema = "district_id bigint, step int, forecast double, lower double, upper double"
-    return _by_district(_series(spark, data_dir),
+    schema = "district_id bigint, step int, forecast double, lower double, upper double, reason string"
+    return _by_district(latest_labels(Tables(spark, data_dir).weekly_cases),
                         lambda pdf: arima.sarima_frame(pdf, "district_id", "y", order, seasonal, period, steps), schema)
