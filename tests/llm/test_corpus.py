@@ -170,6 +170,15 @@ def test_near_duplicates_of_odd_rows(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0 and simhash.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    """Null and repeated ids neither take unlike texts along nor keep copies."""
+    same, other, third = (" ".join(f"{w}{k}" for k in range(40)) for w in ("same", "other", "third"))
+    rows = [(1, same), (None, same.upper()), (None, other), (None, other.upper()), (2, third), (2, same.title()), (3, "alone"), (3, "alone"), (None, "last"), (None, "last")]
+    docs = spark.createDataFrame([(k, t, None, None, None, None) for k, t in rows], SCHEMA)
+    got = [(r.doc_id, r.text.lower()) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(got, key=str) == sorted([(1, same), (None, other), (2, third), (3, "alone"), (None, "last")], key=str)
+
+
 def test_quality_network_learns_bytes(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))

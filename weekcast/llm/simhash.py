@@ -108,10 +108,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id names their component: one document of each.
+    """One row of each component, with all its columns: the one with the smallest id.
 
-    Rows with the same id stay or go together. Rows without an id stay only where their whole component has none.
+    Rows are told apart by id and text, so ids may be null or repeated. Rows without an id come last; of equal
+    ids the text with the smallest digest stays, and of rows with the same id and text any one.
     """
-    found = near_duplicates(docs, shingle, max_distance, id_col, text_col)
-    gone = found.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_id")).distinct()
-    return docs.join(gone, F.col(id_col).eqNullSafe(F.col("_id")), "left_anti")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.md5(text.cast("binary")).alias("digest"))
+    keyed = docs.withColumn("_key", key)
+    found = near_duplicates(keyed, shingle, max_distance, "_key", text_col)
+    # Rows that simply stay are not listed, so documents need no shuffle for them.
+    written = work_path(docs.sparkSession, "near_copies", unique=True)
+    found.groupBy("_key").agg(F.count(F.lit(1)).alias("n"), F.min("component_id").alias("kept")).select(
+        "_key", (F.col("_key") == F.col("kept")).alias("stays"), "n").where("n > 1 or not stays").write.parquet(written)
+    listed = docs.sparkSession.read.parquet(written)
+    repeated = keyed.join(listed.where("stays").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return keyed.join(listed.select("_key"), "_key", "left_anti").unionByName(repeated).select(*docs.columns)
