@@ -6,12 +6,14 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from weekcast.llm import bpe, chat_format, exact_dedup, packing, quality_model, quality_rules, sharding, simhash, token_counts, url_filter
+from weekcast.llm import alignment, bpe, chat_format, exact_dedup, merkle, packing, quality_model, quality_rules, sharding, simhash, token_counts, toxicity, url_filter
 from weekcast.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string"
@@ -225,3 +227,93 @@ def test_shards_gather_large_groups_and_move_small_ones_whole(spark):
     got = sharding.assign_shards(copies).toPandas()
     assert got.groupby("shard").size().agg(lambda n: n.max() - n.min()) <= 2
     assert (got.groupby(got.doc_id // 8).shard.nunique() > 1).sum() <= 3 * 24
+
+
+def hashed(*texts):
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def plain_tree(leaves):
+    """Root of a list of leaves, and for each leaf the digests before and after it on its way up."""
+    beside, at, level = [[] for _ in leaves], list(range(len(leaves))), leaves
+    while len(level) > 1:
+        for i, k in enumerate(at):
+            beside[i].append(("".join(level[k - k % 3 : k]), "".join(level[k + 1 : k - k % 3 + 3])))
+        at, level = [k // 3 for k in at], [hashed(*level[k : k + 3]) for k in range(0, len(level), 3)]
+    return level[0], beside
+
+
+def test_manifest_matches_a_plain_tree(spark, nothing):
+    """One source spans several blocks; others hold one leaf, no name or repeated rows."""
+    rows = [(k, f"text {k}\nend", "en", "big", k, "x") for k in range(2500)]
+    rows += [(9000, None, None, None, None, None), (9001, "", "de", "b", 0, None), (9001, "", "de", "b", 0, None), (None, "ä", None, "c", 1, None)]
+    copies = spark.createDataFrame(rows, SCHEMA).repartition(7).withColumn("copy", F.when(F.col("doc_id") % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text")))
+    found = merkle.check_copies(copies, "copy").collect()
+    got = {(r.doc_id, r.proof_sha256): r for r in found}
+    leaf = lambda r, text: hashed(*["-" if v is None else f"{len(str(v).encode())}:{v}" for v in (r[0], r[3], r[2], r[4], text)])
+    groups = [sorted((r for r in rows if r[3] == s), key=lambda r: r[0] or 0) for s in (None, "b", "big", "c")]
+    trees = [plain_tree([leaf(r, r[1]) for r in g]) for g in groups]
+    root, top = plain_tree([t[0] for t in trees])
+    assert len(found) == len(rows)
+    for own, (subroot, beside), above in zip(groups, trees, top):
+        for r, path in zip(own, beside):
+            path = path + above
+            out = got[r[0], hashed(*[a + b for a, b in path])]
+            node = leaf(r, r[1].replace("\n", "") if r[1] and r[0] is not None and r[0] % 2 == 0 else r[1])
+            for before, after in path:
+                node = hashed(before, node, after)
+            assert (out.leaf, out.subroot, out.root, out.folded_root, out.verified) == (leaf(r, r[1]), subroot, root, node, node == root)
+    assert merkle.check_copies(nothing.withColumn("copy", F.col("text")), "copy").count() == 0
+
+
+def test_galloping_finds_every_place():
+    rng = np.random.default_rng(5)
+    for _ in range(50):
+        long, short = (np.unique(rng.integers(0, 500, n)) for n in (200, 60))
+        start = rng.integers(0, len(long), len(short))
+        assert (alignment.gallop(short, long, start) == np.searchsorted(long, short)).all()
+
+
+def test_alignment_matches_plain_python(spark, docs, nothing, monkeypatch):
+    paths = vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model")
+    a, b = map(alignment.Vocabulary, paths)
+    rows = [(r.doc_id, r.text) for r in docs.collect()]
+    groups, held = {}, Counter()
+    for key, text in rows:
+        if text:
+            ids = [v.encode([text])[0] for v in (a, b)]
+            ends = [list(itertools.accumulate(len(v.pieces[i]) for i in own)) for v, own in zip((a, b), ids)]
+            cuts = [-1, *sorted(set(ends[0]) & set(ends[1]))]
+            groups[key] = [[[i for i, e in zip(own, at) if low < e <= high] for own, at in zip(ids, ends)] for low, high in zip(cuts, cuts[1:])]
+            held.update({(x, y) for g, h in groups[key] for x in g for y in h})
+    most = {x: max(n for (z, _), n in held.items() if z == x) for x, _ in held}
+    for wide in (alignment.WIDE, 1):
+        monkeypatch.setattr(alignment, "WIDE", wide)
+        once = alignment.Aligner(*paths).align([t or "" for _, t in rows])
+        assert once["use_times"].sum() == once["n_links"].sum()
+    for r in alignment.align_tokenizers(docs, *paths).collect():
+        links = [(x, y) for g, h in groups.get(r.doc_id, []) for x in g for y in h]
+        text = ";".join("|".join(",".join(map(str, side)) for side in g) for g in groups.get(r.doc_id, []))
+        assert (r.n_groups, r.n_links, r.groups_sha256) == (len(groups.get(r.doc_id, [])), len(links), hashed(text) if text else "")
+        assert (r.n_best, r.count_sum) == (sum(held[p] == most[p[0]] for p in links), sum(held[p] for p in links))
+    assert alignment.align_tokenizers(nothing, *paths).count() == 0
+
+
+def test_toxicity_is_learned_from_labels(spark, nothing):
+    """Made-up insults: a stem with changing ends, sometimes spelt with a digit."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    insult = lambda: rng.choice(["zorgol", "z0rgol"]) + rng.choice(["ab", "ed", "ing"])
+    rows = [(k, " ".join(insult() if k % 3 == 0 and rng.random() < 0.1 else word() for _ in range(80)), None, None, None, "x") for k in range(400)]
+    docs = spark.createDataFrame([*rows, (900, None, None, None, None, None), (901, "", None, None, None, None), (None, "zorgoled", None, None, None, None)], SCHEMA)
+    labels = docs.where("doc_id < 400").select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    got = {r.doc_id: r for r in toxicity.score_toxicity(docs, labels).collect()}
+    held = [r for k, r in got.items() if k is not None and k < 400 and r.held_out]
+    assert len(got) == 403 and len(held) > 50 and sum(r.predicted == (r.doc_id % 3 == 0) for r in held) / len(held) > 0.95
+    assert all(0 <= r.score <= 1 for r in got.values()) and got[900].score == got[901].score < 0.5 and not got[None].held_out
+    assert toxicity.score_toxicity(nothing, labels.limit(0)).count() == 0
+
+
+def test_calibration_pools_falling_neighbours():
+    at, chance = toxicity.isotonic(np.array([1.0, 2, 3, 4]), np.array([0.0, 1, 0, 1]), np.ones(4))
+    assert at.tolist() == [1, 2.5, 4] and chance.tolist() == [0, 0.5, 1]

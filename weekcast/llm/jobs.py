@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekcast.llm import bpe, exact_dedup, packing, quality_model, quality_rules, sharding, simhash, token_counts
+from weekcast.llm import alignment, bpe, exact_dedup, packing, quality_model, quality_rules, sharding, simhash, token_counts, toxicity
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 24
@@ -59,3 +59,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, with equal texts together and shard sizes near equal."""
     return sharding.assign_shards(_documents(spark, data_dir), SHARDS)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and of the piece vocabulary overlap in every document."""
+    return alignment.align_tokenizers(_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned toxicity of every document; a fifth of the labels is held out for measuring it."""
+    return toxicity.score_toxicity(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
