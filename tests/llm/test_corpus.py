@@ -317,3 +317,23 @@ def test_toxicity_is_learned_from_labels(spark, nothing):
 def test_calibration_pools_falling_neighbours():
     at, chance = toxicity.isotonic(np.array([1.0, 2, 3, 4]), np.array([0.0, 1, 0, 1]), np.ones(4))
     assert at.tolist() == [1, 2.5, 4] and chance.tolist() == [0, 0.5, 1]
+
+
+def test_packed_ids_match_the_library_for_mixed_texts():
+    """Made-up mixes of contractions, quotes, special tokens and spaces; later texts must not suffer from earlier ones."""
+    path, rng = vocabulary("word_bpe_49k.json"), random.Random(7)
+    library, encoder = Tokenizer.from_file(path), packing.WordEncoder(path)
+    parts = ["DON'T", "WON'T", "don’t", "İzmir", "İ", "I'LL", "'RE", "<|endoftext|>", "<|", "ΑΣ", "é", "ß", "가", "x1", "...", "\x1f", "\xa0", "　", "\n", " ", " ", "now", "we"]
+    texts = ["Turkey’s DON'T WON'T go İzmir now", "now and then we go home", *["".join(rng.choices(parts, k=rng.randint(1, 20))) for _ in range(3000)]]
+    for at in range(0, len(texts), 500):
+        for text, ids in zip(texts[at : at + 500], encoder.encode(texts[at : at + 500])):
+            assert ids == bpe.packed(library.encode(text, add_special_tokens=False).ids), text
+
+
+def test_quality_network_sees_the_end_of_long_texts(monkeypatch):
+    """Made-up texts that differ only near their end, read in several slices."""
+    monkeypatch.setattr(quality_model, "SLICE", 1 << 12)
+    rng = random.Random(8)
+    text = lambda bad: "".join(rng.choices("abcdefgh ", k=9000)) + ("## $$ ## $$ " * 5 if bad else "")
+    net = quality_model.train([text(k % 2) for k in range(80)], [1 - k % 2 for k in range(80)])
+    assert sum((net.score(text(k % 2)) >= 0.5) == (k % 2 == 0) for k in range(40)) >= 36

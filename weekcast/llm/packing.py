@@ -7,7 +7,6 @@ sequences per remaining gap becomes smallest, which keeps gaps varied, so later
 
 from __future__ import annotations
 
-import json
 import re
 import zlib
 from collections.abc import Iterator
@@ -15,33 +14,28 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from weekcast.llm.bpe import MAX_CACHED_WORDS, in_portions, packed
 
-# The split pattern of the lower-casing vocabulary with word ends.
-WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SEPARATOR_ID = 0
 
 
 class WordEncoder:
     """Ids that the ``tokenizers`` library gives for texts, from a cache of white-space separated chunks.
 
-    New chunks are encoded by the library in one call; the marks at word ends tell whose the ids are.
+    New chunks are encoded by the library in one call, with a special token between them: the library reads what
+    stands between special tokens on its own, and its id shows where each chunk's ids end.
     """
 
     def __init__(self, path: str, max_cached: int = MAX_CACHED_WORDS):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        suffix = json.loads(self._tokenizer.to_str())["model"]["end_of_word_suffix"]
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self._split = regex.compile(WORD_SPLIT).findall
+        self._border_id, border = max(self._tokenizer.get_added_tokens_decoder().items())
+        self._border = border.content
         # Python splits at these control characters; the tokenizer does not take them for white space.
         self._not_space = re.compile("[\x1c-\x1f]").search
         # Up to here letters are their own normal form, so lower case is all that the library changes.
@@ -56,17 +50,14 @@ class WordEncoder:
         if len(self._cache) + len(new) > self._max:
             self._cache.clear()
             new = list(chunks)
-        # Chunks with letters beyond Latin or a special token's mark are encoded one by one.
-        plain = [c for c in new if not self._hard(c)]
-        words = np.array([1 if c.isalpha() else len(self._split(c)) for c in plain], np.int64)
-        ids = self._ids(" ".join(plain))
-        stops = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(stops) == words.sum() and words.all():
-            raw, start = ids.tobytes(), 0
-            for chunk, stop in zip(plain, (4 * stops[np.cumsum(words) - 1]).tolist() if plain else []):
-                self._cache[chunk], start = raw[start:stop], stop
+        # Chunks that may hold a special token themselves are encoded one by one.
+        plain = [c for c in new if "<|" not in c]
+        ids = self._ids("".join([c + self._border for c in plain]))
+        ends, raw, start = (4 * np.flatnonzero(ids == self._border_id)).tolist(), ids.tobytes(), 0
+        for chunk, end in zip(plain, ends, strict=True):
+            self._cache[chunk], start = raw[start:end], end + 4
         for chunk in new:
-            if chunk not in self._cache:
+            if "<|" in chunk:
                 self._cache[chunk] = self._ids(chunk).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
