@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 HALF_CHUNK = 64
 STRIDE = 2
 SLICE = 1 << 20
-# Characters of a text that one training row shows: a passage from anywhere in it.
-PASSAGE = 1 << 16
 
 
 @dataclass
@@ -36,7 +34,15 @@ class ByteNetwork:
                    rng.normal(0, 0.3, 2 * count).astype(np.float32), 0.0)
 
     def chunks(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Greatest response of each filter in each chunk of the bytes, and the place it comes from."""
+        """Greatest response of each filter in each chunk of a whole text, and the place it comes from.
+
+        Long texts are read in slices that overlap by half a chunk, so memory stays bounded.
+        """
+        starts = range(0, max(1, len(data) - HALF_CHUNK), SLICE)
+        found = [self._slice(data[at : at + SLICE + HALF_CHUNK]) for at in starts]
+        return np.concatenate([best for best, _ in found]), np.concatenate([place + at for (_, place), at in zip(found, starts)])
+
+    def _slice(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         width, halves = len(self.filters), max(2, -(-len(data) // HALF_CHUNK))
         padded = np.full(halves * HALF_CHUNK + width, 32, np.uint8)
         padded[: len(data)] = data
@@ -54,13 +60,9 @@ class ByteNetwork:
         return np.where(second, best[1:], best[:-1]), np.where(second, place[1:], place[:-1])
 
     def pooled(self, data: bytes) -> np.ndarray:
-        """Features of a whole text, read in slices that overlap by half a chunk."""
-        raw = np.frombuffer(data, np.uint8)
-        top, total, n = np.full(len(self.bias), -1.0, np.float32), np.zeros(len(self.bias)), 0
-        for at in range(0, max(1, len(raw) - HALF_CHUNK), SLICE):
-            active = np.tanh(self.chunks(raw[at : at + SLICE + HALF_CHUNK])[0] + self.bias)
-            top, total, n = np.maximum(top, active.max(0)), total + active.sum(0), n + len(active)
-        return np.concatenate([top, total / n])
+        """Features of a whole text."""
+        active = np.tanh(self.chunks(np.frombuffer(data, np.uint8))[0] + self.bias)
+        return np.concatenate([active.max(0), active.mean(0, dtype=float)])
 
     def score(self, text: str) -> float:
         """Probability of good quality."""
@@ -117,16 +119,12 @@ def in_fold(id_: Column, fold: int, folds: int = 3) -> Column:
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str, fold: int, most: int) -> tuple[list[str], list[int]]:
-    """Passages and labels outside the held-out fold: at most ``most`` of either label, chosen by a hash of the id.
-
-    A text of up to ``PASSAGE`` characters is taken whole; a longer one gives that many from a place the hash picks.
-    """
+    """Whole texts and labels outside the held-out fold: at most ``most`` of either label, chosen by a hash of the id."""
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull() & ~in_fold(F.col(id_col), fold)).groupBy(F.col(id_col)).agg(
         F.max(label_col).alias("label"))
     order = F.xxhash64(id_col)
     chosen = known.where("label = 0").orderBy(order).limit(most).union(known.where("label = 1").orderBy(order).limit(most))
-    start = F.pmod(order, F.greatest(F.length(text_col) - PASSAGE + 1, F.lit(1))).cast("int") + 1
-    rows = docs.select(id_col, F.coalesce(F.substring(F.col(text_col), start, F.lit(PASSAGE)), F.lit("")).alias("text")).join(F.broadcast(chosen), id_col).orderBy(order, "text")
+    rows = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("text")).join(F.broadcast(chosen), id_col).orderBy(order, "text")
     found = rows.select("text", "label").limit(4 * most).collect()
     return [r["text"] for r in found], [int(r["label"]) for r in found]
 
@@ -135,7 +133,7 @@ def quality_scorer(docs: DataFrame, labels: DataFrame, label_col: str = "quality
                    id_col: str = "doc_id", text_col: str = "text") -> Column:
     """Fit the network and return the score of ``text_col`` as a column.
 
-    The network is fitted on passages of labelled documents outside the held-out fold, at most ``most`` per label. Labels
+    The network is fitted on whole labelled documents outside the held-out fold, at most ``most`` per label. Labels
     other than 0 and 1 are ignored; without labels every score is 0.5.
     """
     net = train(*training_rows(docs, labels, label_col, id_col, text_col, fold, most))
