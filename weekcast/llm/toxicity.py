@@ -148,6 +148,7 @@ class ToxicityModel:
         share = share or y.mean()
         self.steps = isotonic(unseen, y, np.where(y == 1, share / y.mean(), (1 - share) / (1 - y.mean())))
         # Executors need the trees only, not the rows that they grew on.
+        self.trees.start = self.trees.start[:1, :1].copy()
         self.trees.score = self.trees.bins = self.trees.target = self.trees.train = None
 
     def score(self, texts: list[str]) -> np.ndarray:
