@@ -15,7 +15,7 @@ from weekcast.functions.numeric import to_counts
 from weekcast.models import trees as TR
 from weekcast.operators.splits import shuffled_folds
 from weekcast.plans.forecasting import place_on_template
-from weekcast.plans.learning import draw_candidates, params_text
+from weekcast.plans.tuning import draw_candidates, params_text
 
 # Made-up search space with every kind of parameter.
 SPACE = [
@@ -113,40 +113,6 @@ def test_place_on_template_matches_python_merge(spark):
     assert place_on_template(tpl, fc, to_counts).columns == [*tpl.columns, "total_cases"]
 
 
-def test_halving_rounds_halve_and_samples_grow(spark, sf_mid):
-    from weekcast.plans.learning import halving_search
-
-    rows = halving_search(spark, sf_mid, n_candidates=4, max_rounds=1).collect()
-    assert rows
-    by_city = {}
-    for r in rows:
-        by_city.setdefault(r.city, []).append(r)
-    for city, rs in by_city.items():
-        per_round = {}
-        for r in rs:
-            per_round.setdefault(r["round"], []).append(r)
-        assert [len(per_round[k]) for k in sorted(per_round)] == [4, 2, 1]
-        used = [per_round[k][0].rows_used for k in sorted(per_round)]
-        assert used == sorted(used) and used[0] > 0
-        for k in sorted(per_round)[:-1]:
-            kept = {r.candidate for r in per_round[k] if r.kept}
-            assert kept == {r.candidate for r in per_round[k + 1]}
-            scored = sorted(per_round[k], key=lambda r: (r.mse, r.candidate))
-            assert kept == {r.candidate for r in scored[:len(scored) // 2]}
-        assert [r.kept for r in per_round[max(per_round)]] == [True]
-
-
-def test_random_search_rows_per_cohort(spark, sf_mid):
-    from weekcast.plans.learning import random_search
-
-    rows = random_search(spark, sf_mid, n_candidates=2, folds=5, max_rounds=1).collect()
-    cities = {r.city for r in rows}
-    assert cities and len(rows) == len(cities) * 2 * 5
-    texts = {(r.city, r.candidate): r.params for r in rows}
-    assert len({v for (c, i), v in texts.items()}) == 2
-    assert all(r.mse is None or r.mse >= 0 for r in rows)
-
-
 def test_every_district_gets_seasonal_forecasts_or_a_reason(spark, sf_mid):
     from weekcast.plans.diagnostics import sarima_forecast
 

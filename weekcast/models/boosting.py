@@ -53,8 +53,9 @@ class Boosting:
     """Models that share rows. ``score[m, r]`` is what model m forecasts for row r so far.
 
     ``train[m, r]`` says whether model m learns from row r. ``loss`` is ``squared`` or ``logistic`` (then
-    targets are 0 or 1 and scores are log odds). ``gains[m, c]`` sums what splits on column c improved, and
-    ``trees`` keeps every level of every tree for :func:`apply_trees`.
+    targets are 0 or 1 and scores are log odds). Scores begin at ``start[m, r]``, or at the mean of the model's
+    training rows. ``gains[m, c]`` sums what splits on column c improved, and ``trees`` keeps every level of
+    every tree for :func:`apply_trees`, unless ``keep_trees`` is off.
     """
 
     bins: np.ndarray
@@ -63,18 +64,21 @@ class Boosting:
     settings: Sequence[Settings]
     loss: str = "squared"
     seed: int = 42
+    start: np.ndarray | None = None
+    keep_trees: bool = True
     score: np.ndarray = field(init=False)
     gains: np.ndarray = field(init=False)
     trees: list = field(init=False, default_factory=list)
     rounds: int = field(init=False, default=0)
 
     def __post_init__(self):
-        known = np.where(self.train, self.target, 0.0).sum(1) / np.maximum(1, self.train.sum(1))
-        if self.loss == "logistic":
-            known = np.clip(known, 0.01, 0.99)
-            known = np.log(known / (1 - known))
-        self.start = known
-        self.score = np.repeat(known[:, None], len(self.target), 1)
+        if self.start is None:
+            known = np.where(self.train, self.target, 0.0).sum(1) / np.maximum(1, self.train.sum(1))
+            if self.loss == "logistic":
+                known = np.clip(known, 0.01, 0.99)
+                known = np.log(known / (1 - known))
+            self.start = np.repeat(known[:, None], len(self.target), 1)
+        self.score = self.start.copy()
         self.gains = np.zeros((len(self.settings), self.bins.shape[1]))
         self._rng = np.random.default_rng(self.seed)
         self._of = {k: np.array([getattr(s, k) for s in self.settings], float) for k in Settings.__dataclass_fields__}
@@ -146,13 +150,14 @@ class Boosting:
             owner = np.repeat(owner[splits], 2)
             if not len(owner):
                 break
-        self.trees.append((models, levels))
+        if self.keep_trees:
+            self.trees.append((models, levels))
         return value.reshape(len(models), n)
 
 
 def apply_trees(model: Boosting, bins: np.ndarray) -> np.ndarray:
-    """Scores of new rows by the first model."""
-    score = np.full(len(bins), model.start[0])
+    """Scores of new rows by the first model, which began at the mean of its training rows."""
+    score = np.full(len(bins), model.start[0, 0])
     for models, levels in model.trees:
         if models[0] != 0:
             continue
@@ -165,29 +170,26 @@ def apply_trees(model: Boosting, bins: np.ndarray) -> np.ndarray:
     return score
 
 
-def fit_watched(bins: np.ndarray, target: np.ndarray, train: np.ndarray, watch: np.ndarray, settings: Sequence[Settings],
-                patience: int = 10, back=None, seed: int = 42) -> tuple[np.ndarray, list[list[float]], Boosting]:
-    """Grow each model until its error on ``watch[m]`` has not fallen for ``patience`` rounds.
+def grow(bins: np.ndarray, target: np.ndarray, train: np.ndarray, settings: Sequence[Settings], start: np.ndarray | None = None) -> Boosting:
+    """Models with all the rounds of their settings."""
+    model = Boosting(bins, target, train, settings, start=start, keep_trees=False)
+    for _ in range(max(s.rounds for s in settings)):
+        model.step()
+    return model
+
+
+def error_curves(model: Boosting, watch: np.ndarray, patience: int = 10, back=lambda x: x) -> list[list[float]]:
+    """Mean absolute error on ``watch[m]`` after 0, 1, 2, ... rounds, until ``patience`` rounds bring no new minimum.
 
-    Returns the scores of each model's best round, the error curves (mean absolute error of ``back(score)``
-    against ``back(target)``) and the grown models. Round 0 is the mean of the training rows: where no tree
-    beats it, it stays. Without rows to watch, a model takes all its rounds.
+    Errors are taken between ``back(score)`` and ``back(target)``. No model takes more rounds than its settings allow.
     """
-    back = back or (lambda x: x)
-    model = Boosting(bins, target, train, settings, seed=seed)
-    truth, seen = back(target), watch.sum(1)
-    error = lambda: np.where(watch, np.abs(back(model.score) - truth), 0.0).sum(1) / np.maximum(1, seen)
-    best, least, since = model.score.copy(), error(), np.zeros(len(settings), int)
-    curves: list[list[float]] = [[] for _ in settings]
-    live = np.arange(len(settings))
+    truth, seen = back(model.target), np.maximum(1, watch.sum(1))
+    error = lambda: np.where(watch, np.abs(back(model.score) - truth), 0.0).sum(1) / seen
+    curves, live = [[e] for e in error().tolist()], np.arange(len(model.settings))
     while len(live):
         model.step(live)
         now = error()
         for m in live:
             curves[m].append(float(now[m]))
-        better = live[(now[live] < least[live]) | (seen[live] == 0)]
-        since[live] += 1
-        since[better], least[better], best[better] = 0, now[better], model.score[better]
-        most = np.array([settings[m].rounds for m in live])
-        live = live[(since[live] < patience) & (model.rounds < most)]
-    return best, curves, model
+        live = np.array([m for m in live if len(curves[m]) - 1 - int(np.argmin(curves[m])) < patience and model.rounds < model.settings[m].rounds], int)
+    return curves

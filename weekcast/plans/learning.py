@@ -1,4 +1,4 @@
-"""Tree-model jobs per city cohort: fits, importances, feature selection, sweeps and stacking.
+"""MLlib tree jobs per city cohort: forests, importances, feature selection, sweeps and window models.
 
 All jobs share one prepared table: the wide feature table of every district week with its
 label, its cohort's preset and a training flag, written once under the shared work folder
@@ -8,7 +8,6 @@ and partitioned by city, so that each cohort's fit reads only its own partition.
 from __future__ import annotations
 
 import itertools
-import random
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -17,11 +16,10 @@ from pyspark.sql import functions as F
 
 from weekcast.models import trees as TR
 from weekcast.operators.panel import latest_labels, resolve_presets
-from weekcast.operators.splits import shuffled_folds
 from weekcast.plans.pipelines import cohort_features, feature_frame
 from weekcast.plans.signals import PAST_FEATURES, past_windows
 from weekcast.session import work_path
-from weekcast.sources.store import materialize, write_versioned
+from weekcast.sources.store import materialize
 from weekcast.sources.tables import Tables
 from weekcast.spec import KEY, TRAIN_CUTOFF
 
@@ -119,18 +117,6 @@ def _validation_frame(model, val: DataFrame, features, back=None) -> DataFrame:
     return p.select(*KEY, F.col("total_cases").alias("actual"), pred.alias("prediction"))
 
 
-def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Squared-error boosted trees per boosted-trees cohort; forecasts of the validation weeks."""
-    rows, cohorts = prepare(spark, data_dir)
-
-    def fit(c: Cohort):
-        train, val = split_cohort(rows, c)
-        model = TR.fit_boosted(c.preset, "deviation", TR.assemble(train, c.features))
-        return _validation_frame(model, val, c.features, back=F.col("prediction") + F.col("level")) if c.n_val else None
-
-    return _union(TR.run_parallel(fit, _boosted(cohorts)), spark, VAL_SCHEMA)
-
-
 def random_forest(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
     """A 100-tree forest (all features at each split, seed 42) per cohort; validation forecasts."""
     rows, cohorts = prepare(spark, data_dir)
@@ -250,73 +236,6 @@ def early_stopping(spark: SparkSession, data_dir: str, patience: int = TR.PATIEN
     return spark.createDataFrame(items, "city string, round int, mae double, is_best boolean")
 
 
-# Depth, learning rate and trees of a stack's base learners, and the settings of the learner on top.
-STACK_LEARNERS = ((5, 0.2, 10), (3, 0.3, 10), (6, 0.15, 8), (2, 0.3, 15))
-SECOND_LEARNER = {"max_depth": 4, "learning_rate": 0.2, "n_estimators": 15}
-BASES = [f"base_{i}" for i in range(len(STACK_LEARNERS))]
-
-
-def base_presets(preset: dict) -> list[dict]:
-    """The base learners, with the row and column sampling of a cohort's preset."""
-    return [{**preset, "max_depth": d, "learning_rate": r, "n_estimators": n} for d, r, n in STACK_LEARNERS]
-
-
-def stack_cohort(rows: DataFrame, scored: DataFrame, features, preset: dict, folds: int, parts: int, path: str) -> tuple[DataFrame, DataFrame]:
-    """``scored`` with the stacked ``prediction`` of ``deviation``, and the out-of-fold forecasts written to ``path``.
-
-    Each base learner forecasts every fold of ``rows`` from the other folds. The second learner fits on
-    those forecasts plus the features; base learners refitted on all rows feed it on ``scored``.
-    """
-    train = TR.assemble(rows, features)
-    specs = base_presets(preset)
-    oof = None
-    for k in range(1, folds + 1):
-        part, others = train.where(F.col("fold") == k), train.where(F.col("fold") != k)
-        if part.isEmpty() or others.isEmpty():
-            continue
-        for name, s in zip(BASES, specs):
-            part = TR.gbt_for(s, "deviation").fit(others).setPredictionCol(name).transform(part)
-        part = part.drop("features")
-        oof = part if oof is None else oof.unionByName(part)
-    if oof is None:  # a single fold has no other rows to learn from
-        oof = rows.withColumns({name: F.lit(0.0) for name in BASES})
-    oof = materialize(oof, path).coalesce(parts)
-    second = TR.gbt_for({**preset, **SECOND_LEARNER}, "deviation").fit(TR.assemble(oof, BASES + list(features)))
-    out = TR.assemble(scored, features)
-    for name, s in zip(BASES, specs):
-        out = TR.gbt_for(s, "deviation").fit(train).setPredictionCol(name).transform(out)
-    return second.transform(TR.assemble(out.drop("features"), BASES + list(features))), oof
-
-
-def stacked_ensemble_parts(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """(validation forecasts, out-of-fold forecasts of the base learners) per boosted cohort, on log counts."""
-    rows, cohorts = prepare(spark, data_dir, target=F.log1p)
-    rows = rows.withColumn("fold", shuffled_folds(folds, seed, KEY))
-    base = work_path(spark, "stacked_ensemble", unique=True)
-
-    def fit(c: Cohort):
-        train, val = split_cohort(rows, c)
-        scored, oof = stack_cohort(train, val, c.features, c.preset, folds, c.parts, f"{base}/cohort={c.city}")
-        out = scored.select(*KEY, F.col("total_cases").alias("actual"), F.expm1(F.col("prediction") + F.col("level")).alias("prediction"))
-        return out if c.n_val else None, oof.select(*KEY, "fold", *BASES, F.lit(c.city).alias("city"))
-
-    res = TR.run_parallel(fit, _boosted(cohorts))
-    val = _union([r[0] for r in res], spark, VAL_SCHEMA)
-    oof = _union([r[1] for r in res], spark,
-                 "district_id bigint, week_start_date date, fold int, " + ", ".join(f"{b} double" for b in BASES) + ", city string")
-    return val, oof
-
-
-def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation forecasts of a stacked ensemble of four boosted learners per cohort.
-
-    The base learners' out-of-fold forecasts are written as a table under the shared work folder.
-    """
-    val, oof = stacked_ensemble_parts(spark, data_dir)
-    write_versioned(oof, work_path(spark, "out_of_fold", unique=True))
-    return val
-
-
 # Boosting over windows has no preset of its own; the rounds end by the stopping rule.
 WINDOW_PRESET = {"max_depth": 5, "learning_rate": 0.1, "n_estimators": 1000}
 
@@ -354,163 +273,3 @@ def window_regression(spark: SparkSession, data_dir: str, cutoff: str = TRAIN_CU
 
     assert width == 90
     return _union(TR.run_parallel(fit, [c for c in cohorts if c.n_train > 0]), spark, VAL_SCHEMA)
-
-
-GRID_RATES = (0.01, 0.05, 0.1)
-
-
-def _choices(space: DataFrame, param: str) -> list:
-    r = space.where(F.col("param") == param).first()
-    return list(r.choices) if r and r.choices else []
-
-
-def grid_search(spark: SparkSession, data_dir: str, rates=GRID_RATES, folds: int = 3,
-                max_rounds: int = 3) -> DataFrame:
-    """Cross-validated squared error of every (depth, learning rate) over three contiguous folds per cohort."""
-    t = Tables(spark, data_dir)
-    depths = [int(d) for d in _choices(t.search_space, "max_depth")]
-    rows, cohorts = prepare(spark, data_dir)
-    w = Window.partitionBy("district_id").orderBy("week_start_date")
-    rows = rows.where("is_train").withColumn("fold", F.ntile(folds).over(w))
-    jobs = [(c, d, r, k) for c in cohorts if c.n_train > 0 for d in depths for r in rates for k in range(1, folds + 1)]
-
-    def fit(job):
-        c, d, r, k = job
-        sub = TR.assemble(rows.where(F.col("city") == c.city), c.features)
-        m = TR.gbt_for({**c.preset, "max_depth": d, "learning_rate": r}, "label", max_rounds).fit(sub.where(F.col("fold") != k))
-        p = m.transform(sub.where(F.col("fold") == k))
-        mse = p.agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0]
-        return (c.city, d, float(r), k, float(mse) if mse is not None else None)
-
-    items = TR.run_parallel(fit, jobs)
-    return spark.createDataFrame(items, "city string, max_depth int, learning_rate double, fold int, mse double")
-
-
-def draw_candidates(space_rows: list, n: int, seed: int) -> list[dict]:
-    """Seeded draws of every search-space parameter (choice, int_step, uniform, log_uniform)."""
-    import math
-
-    rng = random.Random(seed)
-    out = []
-    for _ in range(n):
-        cand = {}
-        for r in sorted(space_rows, key=lambda r: r["param"]):
-            kind = r["kind"]
-            if kind == "choice":
-                cand[r["param"]] = rng.choice(list(r["choices"]))
-            elif kind == "int_step":
-                steps = int(round((r["high"] - r["low"]) / r["step"]))
-                cand[r["param"]] = r["low"] + r["step"] * rng.randint(0, steps)
-            elif kind == "uniform":
-                cand[r["param"]] = rng.uniform(r["low"], r["high"])
-            elif kind == "log_uniform":
-                v = math.exp(rng.uniform(math.log(r["low"]), math.log(r["high"])))
-                cand[r["param"]] = min(r["high"], max(r["low"], v))
-        out.append(cand)
-    return out
-
-
-def params_text(cand: dict) -> str:
-    return ",".join(f"{k}={cand[k]:g}" if isinstance(cand[k], float) else f"{k}={cand[k]}" for k in sorted(cand))
-
-
-SEARCH_SEED = 42
-
-
-def _search_rows(spark: SparkSession, data_dir: str, folds: int, seed: int):
-    """Training rows of every cohort with contiguous folds, a seeded uniform draw and features."""
-    t = Tables(spark, data_dir)
-    space = [r.asDict() for r in t.search_space.collect()]
-    rows, cohorts = prepare(spark, data_dir)
-    w = Window.partitionBy("district_id").orderBy("week_start_date")
-    u = F.pmod(F.xxhash64(F.lit(seed), *KEY), F.lit(1 << 30)) / float(1 << 30)
-    rows = rows.where("is_train").withColumn("fold", F.ntile(folds).over(w)).withColumn("_u", u)
-    # Folds are numbered once and written by city: every fit then prunes to its cohort's files.
-    rows = materialize(rows, work_path(spark, "search_rows", unique=True), partition_by=["city"])
-    return space, rows, [c for c in cohorts if c.n_train > 0]
-
-
-def _fold_sizes(rows: DataFrame) -> dict:
-    """{(city, fold): rows} in one aggregation, so fits on empty folds are never submitted."""
-    return {(r.city, r.fold): r.n for r in rows.groupBy("city", "fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-
-def _scorable(sizes: dict, city: str, k: int) -> bool:
-    total = sum(n for (c, _), n in sizes.items() if c == city)
-    return sizes.get((city, k), 0) > 0 and total > sizes.get((city, k), 0)
-
-
-def _fold_mse(sub: DataFrame, cand: dict, preset: dict, k: int, max_rounds: int) -> float | None:
-    train, test = sub.where(F.col("fold") != k), sub.where(F.col("fold") == k)
-    m = TR.gbt_for({**preset, **cand}, "label", max_rounds).fit(train)
-    mse = m.transform(test).agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0]
-    return float(mse) if mse is not None else None
-
-
-def random_search(spark: SparkSession, data_dir: str, n_candidates: int = 50, folds: int = 5,
-                  seed: int = SEARCH_SEED, max_rounds: int = 3) -> DataFrame:
-    """Seeded random draws from the search space, each scored by five contiguous folds per cohort.
-
-    Every candidate draws every declared parameter; the boosted-tree settings among them
-    (trees, depth, rate, row and column sampling, minimum rows per leaf) drive the fit,
-    and the whole draw is reported as ``params``. Each (cohort, candidate, fold) is one
-    distributed MLlib fit over the cohort's other folds, submitted from a thread pool.
-    """
-    space, rows, cohorts = _search_rows(spark, data_dir, folds, seed)
-    cands = draw_candidates(space, n_candidates, seed)
-    by_city = {c.city: TR.assemble(rows.where(F.col("city") == c.city), c.features) for c in cohorts}
-    presets = {c.city: c.preset for c in cohorts}
-    sizes = _fold_sizes(rows)
-    jobs = [(c.city, i, k) for c in cohorts for i in range(1, n_candidates + 1) for k in range(1, folds + 1)]
-
-    def fit(job):
-        city, i, k = job
-        mse = _fold_mse(by_city[city], cands[i - 1], presets[city], k, max_rounds) if _scorable(sizes, city, k) else None
-        return city, i, k, params_text(cands[i - 1]), mse
-
-    items = TR.run_parallel(fit, jobs)
-    return spark.createDataFrame(items, "city string, candidate int, fold int, params string, mse double")
-
-
-def halving_search(spark: SparkSession, data_dir: str, n_candidates: int = 16, start_fraction: float = 0.125,
-                   folds: int = 5, seed: int = SEARCH_SEED, max_rounds: int = 3) -> DataFrame:
-    """Successive halving per cohort: score survivors on a growing seeded sample, keep the better half.
-
-    Round r scores the surviving candidates by mean five-fold MSE on the training rows whose
-    seeded hash draw is below ``start_fraction * 2**(r-1)`` (capped at all rows), keeps
-    the better half (ties to the lower candidate number) and doubles the sample, until
-    one candidate is left. Samples are nested, so every round sees the previous rows.
-    All cohorts' fits of a round are submitted together.
-    """
-    space, rows, cohorts = _search_rows(spark, data_dir, folds, seed)
-    cands = draw_candidates(space, n_candidates, seed)
-    assembled = {c.city: TR.assemble(rows.where(F.col("city") == c.city), c.features) for c in cohorts}
-    presets = {c.city: c.preset for c in cohorts}
-    alive = {c.city: list(range(1, n_candidates + 1)) for c in cohorts}
-    out, rnd, fraction = [], 1, start_fraction
-    while any(alive.values()):
-        frac = min(1.0, fraction)
-        sample = {city: assembled[city].where(F.col("_u") < F.lit(frac)) for city in alive if alive[city]}
-        sizes = _fold_sizes(rows.where(F.col("_u") < F.lit(frac)))
-        used = {city: sum(n for (c, _), n in sizes.items() if c == city) for city in alive}
-        jobs = [(city, i, k) for city, ids in alive.items() for i in ids for k in range(1, folds + 1)]
-
-        def fit(job):
-            city, i, k = job
-            ok = _scorable(sizes, city, k)
-            return city, i, _fold_mse(sample[city], cands[i - 1], presets[city], k, max_rounds) if ok else None
-
-        scores: dict = {}
-        for city, i, mse in TR.run_parallel(fit, jobs):
-            scores.setdefault((city, i), []).append(mse)
-        for city, ids in alive.items():
-            if not ids:
-                continue
-            mean = {i: (sum(v for v in scores[(city, i)] if v is not None) / max(1, sum(v is not None for v in scores[(city, i)]))
-                        if any(v is not None for v in scores[(city, i)]) else None) for i in ids}
-            ranked = sorted(ids, key=lambda i: (mean[i] is None, mean[i] if mean[i] is not None else 0.0, i))
-            keep = set(ranked[:max(1, len(ids) // 2)])
-            out.extend((city, rnd, i, int(used.get(city, 0)), mean[i], i in keep) for i in ids)
-            alive[city] = [] if len(ids) == 1 else sorted(keep)
-        rnd, fraction = rnd + 1, fraction * 2
-    return spark.createDataFrame(out, "city string, round int, candidate int, rows_used bigint, mse double, kept boolean")

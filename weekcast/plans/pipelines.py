@@ -79,13 +79,14 @@ def with_template_weeks(panel: DataFrame, template: DataFrame) -> DataFrame:
 
 
 def feature_frame(t: Tables, x: str = FEATURE_X, with_labels: bool = False,
-                  template: DataFrame | None = None) -> tuple[DataFrame, list[int], list[int]]:
+                  template: DataFrame | None = None, past_only: bool = False) -> tuple[DataFrame, list[int], list[int]]:
     """Wide feature table for every preset's lags and windows, with the row's preset arrays.
 
     x is filled forward, backward, then with 0 per district; ``x_lag_k`` is x k rows
     earlier (0 when absent); ``x_mean_n``/``x_std_n`` are trailing statistics over n rows
     (a deviation of one value is 0); ``week_sin``/``week_cos`` encode the stored week.
-    With a ``template`` to forecast, its weeks are added and x is never filled from later weeks.
+    With a ``template`` to forecast, its weeks are added. Then, or with ``past_only``, x is never filled from
+    later weeks.
     """
     presets = t.model_presets
     lags = preset_values(presets, "lags")
@@ -94,7 +95,7 @@ def feature_frame(t: Tables, x: str = FEATURE_X, with_labels: bool = False,
     if template is not None:
         panel = with_template_weeks(panel, template)
     panel = with_preset(panel, presets, ["lags", "windows"])
-    if template is None:
+    if template is None and not past_only:
         filled = fill_ops.fill_both_ways(panel, [x], SPEC, final=0.0)
     else:
         filled = fill_ops.forward_fill(panel, [x], SPEC).fillna(0.0, [x])
