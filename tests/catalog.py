@@ -128,3 +128,14 @@ ORACLE_CASES.update({
     "fit_per_series": (rg.fit_per_series, rg.FIT_PER_SERIES_SQL, K),
     "backtest": (rg.backtest, rg.BACKTEST_SQL, ["district_id", "fold"]),
 })
+
+from weekcast.plans import full_features as ff
+from weekcast.plans import surveillance as sv
+
+ORACLE_CASES.update({
+    "epidemic_weeks": (sv.epidemic_weeks, sv.EPIDEMIC_WEEKS_SQL, ["city", "week_start"]),
+    "repair_station_units": (sv.repair_station_units, sv.REPAIR_STATION_UNITS_SQL, [*K, "reading"]),
+    "reading_drift": (sv.reading_drift, sv.READING_DRIFT_SQL, ["city", "reading"]),
+    "training_set_as_known": (sv.training_set_as_known, sv.TRAINING_SET_AS_KNOWN_SQL, K),
+    "build_full_feature_table": (ff.build_full_feature_table, ff.BUILD_FULL_FEATURE_TABLE_SQL, K),
+})

@@ -26,7 +26,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)

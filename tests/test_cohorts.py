@@ -122,3 +122,35 @@ def test_errors_of_folds_match_models_fitted_one_by_one():
         train = (fold != r.fold)[None]
         score = boosting.grow(bins, cohort.target, train, [specs[r.candidate]], cohort.levels(train)).score[0]
         assert r.errors == pytest.approx(((np.expm1(score) - np.expm1(cohort.target)) ** 2)[~train[0]].sum()) and (r.n, r.n_train) == (30, 60)
+
+
+def test_families_share_folds_and_the_best_is_chosen(spark, sf_mid):
+    found = stacking.backtest_by_model(spark, sf_mid).toPandas()
+    assert (found.groupby(["city", "fold"]).validation_rows.agg(["nunique", "size"]) == [1, len(stacking.FAMILIES)]).all(axis=None)
+    for _, own in found.groupby("city"):
+        assert own[own.chosen].model_family.unique().tolist() == [own.groupby("model_family").mae.mean().idxmin()]
+    best = found[found.chosen]
+    assert (best.mae * best.validation_rows).sum() < (best.baseline_mae * best.validation_rows).sum()
+
+
+def test_tuned_model_is_pruned_and_beats_the_mean(spark, sf_mid, tmp_path):
+    found = tuning.tune_and_prune_model(spark, sf_mid, n_candidates=4, n_near=2, folds=3, base=str(tmp_path / "tuning")).toPandas()
+    tried = spark.read.parquet(str(tmp_path / "tuning" / "tried")).toPandas()
+    assert (tried.groupby("city").candidate.nunique() == 6).all() and (found.groupby("city").size() == 2).all() and (found.rmse >= found.mae).all()
+    tuned, pruned = (found[found.stage == s].set_index("city") for s in ("tuned", "pruned"))
+    assert (tuned.params == pruned.params.loc[tuned.index]).all() and all(set(pruned.features[c]) <= set(tuned.features[c]) for c in tuned.index)
+    rows = tuning.next_week_rows(stacking.Tables(spark, sf_mid))[0].where(F.col("city").isin(tuned.index.tolist()))
+    level = rows.where("is_train").groupBy("district_id").agg(F.avg("total_cases").alias("level"))
+    mean = rows.where("not is_train").join(level, "district_id").agg(F.avg(F.abs(F.col("total_cases") - F.col("level")))).first()[0]
+    assert (tuned.mae * tuned.validation_rows).sum() / tuned.validation_rows.sum() < mean
+
+
+def test_coverage_counts_follow_from_the_held_out_weeks(spark, sf_mid):
+    from weekcast.plans.diagnostics import forecast_interval_coverage
+
+    found = forecast_interval_coverage(spark, sf_mid).toPandas()
+    own, city = found[found.level == "district"], found[found.level == "city"].set_index("city")
+    assert own.district_id.is_unique and (own.scored.isin([0]) | (own.scored == own.held_out)).all() and (own.covered <= own.scored).all()
+    assert (own[own.train_weeks >= 169].scored > 0).all() and (own[own.train_weeks <= 101].scored == 0).all() and own.scored.sum() > 0
+    for column in ("train_weeks", "held_out", "scored", "covered"):
+        assert own.groupby("city")[column].sum().to_dict() == city[column].to_dict()

@@ -10,7 +10,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
-from weekcast.plans import catalog
+from tests import catalog
 
 CASES = catalog.ORACLE_CASES
 

@@ -244,6 +244,8 @@ def sarima_frame(pdf: pd.DataFrame, key: str, value: str, order, seasonal, perio
     ar_lags = sorted(set(range(1, p + 1)) | {k * period + j for k in range(1, sp + 1) for j in range(0, p + 1)})
     ma_lags = sorted(set(range(1, q + 1)) | {k * period for k in range(1, sq + 1)})
     fit = hannan_rissanen(w, ar_lags, ma_lags, long_order=max(20, q + 5))
+    if fit is None:  # the seasonal difference stays, but its autoregressive lags reach back too far
+        fit = hannan_rissanen(w, [k for k in ar_lags if k < period], ma_lags, long_order=max(20, q + 5))
     if fit is None:
         return result(None, None, None, "too few reported weeks for the seasonal lags")
     return result(*forecast(y, d, sd, period, fit, steps), None)

@@ -79,6 +79,42 @@ class Cohort:
         bins = to_bins(self.values, bin_edges(self.values[train]))
         return grow(bins, self.target, train[None], self.rounds(bins, train, [settings]), self.levels(train[None])).score[0]
 
+    def forest(self, train: np.ndarray, trees: int = 50) -> np.ndarray:
+        """Log-count forecast of every row by the mean of deep trees that do not learn from each other."""
+        bins = to_bins(self.values, bin_edges(self.values[train]))
+        spec, total = Settings(rounds=1, depth=10, rate=1.0, row_share=0.63, column_share=0.5, min_weight=3.0, l2=0.0), np.zeros(len(self.target))
+        at_once = max(1, 40_000 // max(1, len(train)))
+        for at in range(0, trees, at_once):
+            masks = np.repeat(train[None], min(at_once, trees - at), 0)
+            model = Boosting(bins, self.target, masks, [spec] * len(masks), start=self.levels(masks), seed=at, keep_trees=False)
+            model.step()
+            total += model.score.sum(0)
+        return total / trees
+
+    def linear(self, train: np.ndarray, alpha: float | None = None, rounds: int = 30) -> np.ndarray:
+        """Log-count forecast of every row by a linear model of the scaled inputs and the district's level.
+
+        Least squares on log counts, or with ``alpha`` a negative binomial regression of that dispersion.
+        """
+        mean, spread = self.values[train].mean(0), self.values[train].std(0)
+        inputs = np.clip((self.values - mean) / np.where(spread > 0, spread, 1.0), -5, 5)
+        level = self.levels(train[None])[0]
+        x = np.column_stack([np.ones(len(inputs)), level, inputs])
+        own, y, ridge = x[train], self.target[train], np.eye(x.shape[1])
+        weights = np.linalg.solve(own.T @ own + ridge, own.T @ y)
+        if alpha is not None:
+            counts = np.expm1(y)
+            for _ in range(rounds):
+                log_mean = np.clip(own @ weights, -10, 15)
+                expected = np.exp(log_mean)
+                weigh = expected / (1 + alpha * expected)
+                new = np.linalg.solve(own.T @ (own * weigh[:, None]) + ridge, own.T @ (weigh * (log_mean + (counts - expected) / expected)))
+                done, weights = np.abs(new - weights).max() < 1e-6, new
+                if done:
+                    break
+            return np.log1p(np.exp(np.clip(x @ weights, -10, 15)))
+        return np.clip(x @ weights, 0, 15)
+
     def vote(self, train: np.ndarray, settings: Settings, forest_trees: int = 50) -> np.ndarray:
         """Columns that at least two of three tree models give at least mean importance; all, if there is none.
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.operators import diagnostics as D
-from weekcast.operators.panel import latest_labels
+from weekcast.operators.panel import latest_labels, with_preset
 from weekcast.plans.sql import labels_cte
+from weekcast.plans.surveillance import clean_labels
 from weekcast.sources.tables import Tables
 from weekcast.spec import PanelSpec
 
@@ -170,3 +172,34 @@ def sarima_forecast(spark: SparkSession, data_dir: str, steps: int = 26, order=S
     schema = "district_id bigint, step int, forecast double, lower double, upper double, reason string"
     return _by_district(latest_labels(Tables(spark, data_dir).weekly_cases),
                         lambda pdf: arima.sarima_frame(pdf, "district_id", "y", order, seasonal, period, steps), schema)
+
+
+def forecast_interval_coverage(spark: SparkSession, data_dir: str, order=SARIMA_ORDER, seasonal=SARIMA_SEASONAL, period: int = SARIMA_PERIOD) -> DataFrame:
+    """Share of held-out weeks whose cases lie within the seasonal model's 95 percent bounds, per district and city.
+
+    Each district holds out as many last weeks as its city's preset forecasts, or all if it has fewer, and the
+    model is fitted on the weeks before them. Districts that cannot be fitted have no scored weeks.
+    """
+    from weekcast.models import arima
+
+    t = Tables(spark, data_dir)
+    labels = with_preset(clean_labels(t).select("district_id", "city", "week_start_date", F.col("total_cases").cast("double").alias("y")), t.model_presets, ["horizon"])
+
+    def cover(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("week_start_date", ignore_index=True)
+        held = min(len(rows), int(rows["horizon"].iloc[0]))
+        train, later = rows[: len(rows) - held], rows["y"].to_numpy()[len(rows) - held :]
+        found = {"city": rows["city"].iloc[0], "district_id": rows["district_id"].iloc[0], "train_weeks": len(train), "held_out": held, "scored": 0, "covered": 0}
+        if len(train) and held:
+            bounds = arima.sarima_frame(train, "district_id", "y", order, seasonal, period, held)
+            if bounds["reason"].isna().all():
+                inside = (bounds["lower"].to_numpy(float) <= later) & (later <= bounds["upper"].to_numpy(float))
+                found |= {"scored": held, "covered": int(inside.sum())}
+        return pd.DataFrame([found])
+
+    counts = ["train_weeks", "held_out", "scored", "covered"]
+    each = labels.groupBy("district_id").applyInPandas(cover, "city string, district_id long, " + ", ".join(f"{c} long" for c in counts))
+    both = each.groupingSets([("city", "district_id"), ("city",)], "city", "district_id").agg(
+        *[F.sum(c).alias(c) for c in counts], F.grouping("district_id").alias("whole"))
+    level = F.when(F.col("whole") == 1, "city").otherwise("district")
+    return both.select(level.alias("level"), "city", "district_id", *counts, F.try_divide("covered", "scored").alias("coverage"))

@@ -10,10 +10,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekcast.models.cohorts import Cohort, deal_cohorts, preset_settings
+from weekcast.models.cohorts import Cohort, deal_cohorts, district_levels, preset_settings
 from weekcast.operators.panel import with_preset
 from weekcast.operators.splits import expanding_folds, number_rows, shuffled_folds
 from weekcast.plans.pipelines import cohort_features, feature_frame
@@ -148,3 +148,43 @@ def backtest_stacked_model(spark: SparkSession, data_dir: str, base: str | None
     scored = spark.read.parquet(f"{base}/forecasts")
     fold_tables(scored, lambda table, name: table.write.parquet(f"{base}/{name}"))
     return scored.select(*KEY, "city", "fold", "actual", "prediction")
+
+
+# Model families in the order that decides between equally good ones.
+FAMILIES = {
+    "least_squares": lambda cohort, train, first: cohort.linear(train),
+    "negative_binomial": lambda cohort, train, first: cohort.linear(train, alpha=1.0),
+    "boosted_trees": lambda cohort, train, first: cohort.boost(train, preset_settings(first)),
+    "random_forest": lambda cohort, train, first: cohort.forest(train, int(first["n_estimators"]) if first["model_family"] == "random_forest" else 50),
+}
+
+
+def family_errors(rows: DataFrame, names: list[str]) -> DataFrame:
+    """(city, fold, part, model_family, errors, baseline_errors, n): summed absolute errors of every family on the same rows.
+
+    The baseline forecasts each district's mean training count.
+    """
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        first = group.iloc[0]
+        group, cohort = Cohort.read(group, own_columns(first, names))
+        train, actual = group["is_train"].to_numpy(bool), group["total_cases"].to_numpy(float)
+        if not train.any():
+            return pd.DataFrame(columns=["city", "fold", "part", "model_family", "errors", "baseline_errors", "n"])
+        plain = district_levels(actual, cohort.district, train[None])[0]
+        off = lambda forecast: float(np.abs(actual - forecast)[~train].sum())
+        return pd.DataFrame([(first["city"], first["fold"], first["part"], name, off(np.maximum(0, np.expm1(model(cohort, train, first)))), off(plain), int((~train).sum()))
+                             for name, model in FAMILIES.items()], columns=["city", "fold", "part", "model_family", "errors", "baseline_errors", "n"])
+
+    return rows.groupBy("city", "fold", "part").applyInPandas(
+        fit, "city string, fold int, part int, model_family string, errors double, baseline_errors double, n long")
+
+
+def backtest_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of each model family on the same expanding folds per city, and the family that is best on average."""
+    rows, names = cohort_rows(Tables(spark, data_dir), past_only=True)
+    folds = family_errors(fold_rows(rows), names).groupBy("city", "model_family", "fold").agg(
+        F.sum("n").alias("validation_rows"), (F.sum("errors") / F.sum("n")).alias("mae"), (F.sum("baseline_errors") / F.sum("n")).alias("baseline_mae"))
+    order = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("model_family"))
+    mean = F.avg("mae").over(Window.partitionBy("city", "model_family"))
+    best = F.min(F.struct("_mean", order.alias("place"), "model_family")).over(Window.partitionBy("city"))
+    return folds.withColumn("_mean", mean).withColumn("chosen", best["model_family"] == F.col("model_family")).drop("_mean")
