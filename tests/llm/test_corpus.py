@@ -337,3 +337,12 @@ def test_quality_network_sees_the_end_of_long_texts(monkeypatch):
     text = lambda bad: "".join(rng.choices("abcdefgh ", k=9000)) + ("## $$ ## $$ " * 5 if bad else "")
     net = quality_model.train([text(k % 2) for k in range(80)], [1 - k % 2 for k in range(80)])
     assert sum((net.score(text(k % 2)) >= 0.5) == (k % 2 == 0) for k in range(40)) >= 36
+
+
+def test_shards_link_empty_texts_and_report_sizes(spark):
+    texts = [None, "", None, "", "ä", "ä", *[f"text {k}" for k in range(3000)]]
+    got = sharding.assign_shards(spark.createDataFrame([(k, t, None, None, None, None) for k, t in enumerate(texts)], SCHEMA), shards=6).toPandas().set_index("doc_id")
+    for k, t in enumerate(texts):
+        raw = (t or "").encode()
+        assert (got["size"][k], got.text_crc32[k]) == (len(raw) + 8, zlib.crc32(raw))
+    assert got.shard[[0, 1, 2, 3]].nunique() == 1 and got.shard[[4, 5]].nunique() == 1
