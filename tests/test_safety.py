@@ -1,33 +1,39 @@
-"""Table commits survive a stop at any point, and positions hold on tables of many ranges."""
+"""Streams survive a stop, and positions hold on tables of many ranges."""
+
+import datetime as dt
 
 import numpy as np
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weekcast.models import arima
 from weekcast.operators.joins import global_positions
-from weekcast.session import work_path
-from weekcast.sources import store
-from weekcast.streaming.upserts import upsert
-
-
-def test_interrupted_commit_keeps_every_row(spark, monkeypatch):
-    base = work_path(spark, "commit-test", unique=True)
-    rows = lambda a, b: spark.range(a, b).select("id", F.lit(a).alias("v"))
-    upsert(base, rows(0, 10), ["id"])
-
-    def stop(*_):
-        raise RuntimeError("stopped before the commit")
-
-    with monkeypatch.context() as m:
-        m.setattr(store, "_commit", stop)
-        try:
-            upsert(base, rows(5, 12), ["id"])
-        except RuntimeError:
-            pass
-    assert store.read_current(spark, base).count() == 10
-    upsert(base, rows(5, 12), ["id"])
-    upsert(base, rows(5, 12), ["id"])
-    assert {r.id: r.v for r in store.read_current(spark, base).collect()} == {i: 0 if i < 5 else 5 for i in range(12)}
+from weekcast.streaming import upserts
+
+
+def test_stream_survives_a_stop_and_rewrites_no_batch(spark, tmp_path):
+    """Made-up deliveries: later ones correct earlier weeks, and the stream stops after the first files."""
+    schema = "district_id long, week_start_date date, x double, received_at timestamp"
+    source, table, checkpoint = (str(tmp_path / name) for name in ("source", "table", "checkpoint"))
+    (tmp_path / "source").mkdir()
+
+    def deliver(day, weeks, value):
+        rows = [(1, dt.date(2020, 1, 6) + dt.timedelta(weeks=k), float(value), dt.datetime(2021, 1, day)) for k in weeks]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+
+    run = lambda: upserts.run_feature_upserts(spark, source, StructType.fromDDL(schema), ["x"], table, checkpoint)
+    deliver(1, range(5), 1)
+    deliver(2, range(3, 7), 2)
+    run()
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "table").rglob("*.parquet")}
+    deliver(3, range(6, 9), 3)
+    found = {r.week_start_date: (r.x, r.versions) for r in run().collect()}
+    assert [found[d] for d in sorted(found)] == [(1, 1)] * 3 + [(2, 2)] * 2 + [(2, 1), (3, 2), (3, 1), (3, 1)]
+    assert before and before == {p: p.stat().st_mtime_ns for p in before}
+    # A batch that is repeated after a stop replaces its own rows only.
+    again = spark.read.parquet(f"{table}/batch=0")
+    upserts.write_batch(table, spark.createDataFrame(again.collect(), again.schema), 0)
+    assert {r.week_start_date: (r.x, r.versions) for r in upserts.latest_rows(spark, table, ["district_id", "week_start_date"]).collect()} == found
 
 
 def test_positions_over_many_ranges(spark):

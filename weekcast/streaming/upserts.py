@@ -2,11 +2,11 @@
 
 The stream is a stateful aggregation keyed by (district_id, week_start_date) with no
 watermark, so a delivery is applied however late it arrives. In update mode each
-micro-batch emits the full current aggregate of the keys it touched; ``foreachBatch``
-upserts those rows into a keyed table written as a new committed version. Because the
-emitted rows carry the whole state of a key (not a delta), replaying a micro-batch after
-a restart writes the same values again, and the checkpoint makes the source and the
-state resume where they stopped: nothing is lost or counted twice.
+micro-batch emits the full current aggregate of the keys it touched, which goes to a
+folder named by the batch; readers take each key's row of the latest batch. Because the
+emitted rows carry the whole state of a key (not a delta), a batch that is repeated after
+a restart replaces its own folder with the same values, and the checkpoint makes the source
+and the state resume where they stopped: nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -18,19 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weekcast.functions.numeric import finite_or_null
-from weekcast.sources.store import current_version, read_current, write_versioned
 from weekcast.spec import KEY
 
 
-def upsert(table_dir: str, batch: DataFrame, keys: Sequence[str]) -> None:
-    """Replace the rows of ``keys`` present in ``batch`` and add new ones, as a new version."""
-    spark = batch.sparkSession
-    if current_version(spark, table_dir) is None:
-        merged = batch
-    else:
-        old = read_current(spark, table_dir)
-        merged = old.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-    write_versioned(merged, table_dir)
+def write_batch(table_dir: str, batch: DataFrame, number: int) -> None:
+    """Write a micro-batch to its own folder of the table; a repeated batch replaces what it wrote before."""
+    batch.write.mode("overwrite").parquet(f"{table_dir}/batch={number}")
+
+
+def latest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
+    """The row of the latest batch for every key of the table."""
+    rows = spark.read.parquet(table_dir)
+    others = [c for c in rows.columns if c not in (*keys, "batch")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("_row"))
+    return latest.select(*keys, "_row.*")
 
 
 def latest_delivery_stream(stream: DataFrame, readings: Sequence[str]) -> DataFrame:
@@ -49,11 +50,11 @@ def run_feature_upserts(spark: SparkSession, source_dir: str, schema: StructType
     agg = latest_delivery_stream(stream, readings)
     q = (agg.writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(lambda df, epoch: upsert(table_dir, df, KEY))
+         .foreachBatch(lambda df, number: write_batch(table_dir, df, number))
          .trigger(availableNow=True)
          .start())
     q.awaitTermination()
-    return read_current(spark, table_dir)
+    return latest_rows(spark, table_dir, KEY)
 
 
 def latest_report_stream(stream: DataFrame) -> DataFrame:
@@ -83,8 +84,8 @@ def run_case_totals(spark: SparkSession, source_dir: str, schema: StructType, ta
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
     q = (latest_report_stream(stream).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(lambda df, epoch: upsert(table_dir, df, KEY))
+         .foreachBatch(lambda df, number: write_batch(table_dir, df, number))
          .trigger(availableNow=True)
          .start())
     q.awaitTermination()
-    return case_totals(read_current(spark, table_dir))
+    return case_totals(latest_rows(spark, table_dir, KEY))
