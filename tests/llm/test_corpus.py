@@ -346,3 +346,13 @@ def test_shards_link_empty_texts_and_report_sizes(spark):
         raw = (t or "").encode()
         assert (got["size"][k], got.text_crc32[k]) == (len(raw) + 8, zlib.crc32(raw))
     assert got.shard[[0, 1, 2, 3]].nunique() == 1 and got.shard[[4, 5]].nunique() == 1
+
+
+def test_url_rules_without_pages(spark):
+    rules = spark.createDataFrame([("com/", "block")], "rule string, verdict string")
+    pages = spark.createDataFrame([], "page_id long, url string")
+    assert url_filter.filter_urls(pages, rules).count() == 0
+
+
+def test_chats_without_turns(spark):
+    assert chat_format.chat_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0

@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter is a column of 64-bit words in the plan: at most 1 MB, however long the list is.
-MAX_BLOCKS = 1 << 17
+# The filter has one 64-bit word for about four listed URLs. It is broadcast, so it stops growing at 2^22 words (some
+# 100 MB with their numbers), which suits 16 million URLs; longer lists let more URLs through to the exact join.
+MAX_BLOCKS = 1 << 22
 BITS_PER_KEY = 4
 
 
@@ -35,13 +36,9 @@ def _bits(key: Column) -> Column:
     return reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places])
 
 
-def bloom_words(keys: DataFrame, key: str, blocks: int) -> list[int]:
-    """The filter's words: every key sets its bits in the one word that its hash selects."""
-    made = keys.where(F.col(key).isNotNull()).groupBy(_block(F.col(key), blocks).alias("b")).agg(F.bit_or(_bits(F.col(key))).alias("w"))
-    words = [0] * blocks
-    for row in made.collect():
-        words[row["b"]] = row["w"]
-    return words
+def bloom_words(keys: DataFrame, key: str, blocks: int) -> DataFrame:
+    """The filter's words by block: every key sets its bits in the one word that its hash selects."""
+    return keys.where(F.col(key).isNotNull()).groupBy(_block(F.col(key), blocks).alias("block")).agg(F.bit_or(_bits(F.col(key))).alias("word"))
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", default: str = "allow") -> DataFrame:
@@ -58,15 +55,16 @@ def filter_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url
     path_length = F.length("rule") - F.length(F.substring_index("rule", "/", 1))
     shape = listed.agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set(path_length)).alias("lengths")).first()
     blocks = min(MAX_BLOCKS, max(1, 1 << (int(shape["n"]) // 4).bit_length()))
-    words = F.array(*[F.lit(w).cast("long") for w in bloom_words(listed, "rule", blocks)])
     host, path = split_url(F.col(url_col))
-    named = pages.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col), host.alias("host"), path.alias("path"))
+    named = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
     labels = F.split("host", r"\.", -1)
     hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
     prefixes = F.filter(F.array(*[F.lit(int(n)) for n in shape["lengths"]]).cast("array<int>"), lambda n: n <= F.length("path"))
     keys = F.flatten(F.transform(hosts, lambda h: F.transform(prefixes, lambda n: F.concat(h, F.substring(F.col("path"), F.lit(1), n)))))
-    possible = F.filter(keys, lambda k: F.get(words, _block(k, blocks)).bitwiseAND(_bits(k)) == _bits(k))
-    asked = named.select("_row", id_col, "host", "path", F.explode_outer(possible).alias("rule"))
-    found = asked.join(listed, "rule", "left").groupBy("_row", id_col, "host", "path").agg(
-        F.max(F.when(F.col("verdict").isNotNull(), F.struct(F.length("rule").alias("n"), "rule", "verdict"))).alias("best"))
-    return found.select(id_col, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    asked = named.select("host", "path", F.explode(keys).alias("rule")).withColumn("block", _block(F.col("rule"), blocks))
+    bits = _bits(F.col("rule"))
+    possible = asked.join(F.broadcast(bloom_words(listed, "rule", blocks)), "block").where(F.col("word").bitwiseAND(bits) == bits)
+    # The verdict follows from host and path, so only URLs that may be listed are shuffled.
+    found = possible.join(listed, "rule").groupBy("host", "path").agg(F.max(F.struct(F.length("rule").alias("n"), "rule", "verdict")).alias("best"))
+    return named.join(found, ["host", "path"], "left").select(
+        id_col, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
