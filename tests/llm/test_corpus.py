@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
@@ -143,28 +144,56 @@ def test_encoding_matches_the_library(docs, nothing):
     assert bpe.encoding_digests(nothing, path).count() == 0
 
 
-def test_near_links_match_all_pairs(spark):
-    rng = random.Random(3)
+@pytest.mark.parametrize("distance", range(5))
+def test_near_links_match_all_pairs(spark, distance):
+    """Few and many fingerprints to a bucket, at every supported distance."""
+    rng = random.Random(distance)
     prints = [0, *[rng.getrandbits(64) for _ in range(30)]]
-    for _ in range(200):
-        x = rng.choice(prints)
-        for _ in range(rng.choice([1, 2, 3])):
+    for k in range(300):
+        x = prints[1] if k % 3 == 0 else rng.choice(prints)
+        for _ in range(rng.randint(1, distance + 2)):
             x ^= 1 << rng.randrange(64)
         prints.append(x)
     prints = sorted({x - (1 << 64) if x >> 63 else x for x in prints})
-    root = {x: x for x in prints}
-    for _ in prints:
+    near = [(a, b) for a, b in itertools.combinations(prints, 2) if ((a ^ b) & (2**64 - 1)).bit_count() <= distance]
+    root, before = {x: x for x in prints}, None
+    while root != before:
         before = dict(root)
-        for a, b in itertools.combinations(prints, 2):
-            if ((a ^ b) & (2**64 - 1)).bit_count() <= 2:
-                root[a] = root[b] = min(root[a], root[b])
-        if root == before:
-            break
-    links = simhash.near_pairs(spark.createDataFrame([(x,) for x in prints], "fp long"))
+        for a, b in near:
+            root[a] = root[b] = min(root[a], root[b])
+    links = simhash.near_pairs(spark.createDataFrame([(x,) for x in prints], "fp long"), distance)
+    assert {(r.a, r.b) for r in links.collect()} <= set(near)
     found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
     assert {x: found.get(x, x) for x in prints} == root
 
 
+def test_chain_budgets_pass_every_near_pair(spark):
+    """No pair within the distance is pruned, and most pairs beyond it are."""
+    rng = random.Random(8)
+    rows = []
+    for _ in range(3000):
+        a, flips = rng.getrandbits(64), rng.sample(range(64), rng.randint(0, 12))
+        b = a ^ sum(1 << k for k in flips)
+        rows.append((*[x - (1 << 64) if x >> 63 else x for x in (a, b)], len(flips)))
+    pairs = spark.createDataFrame(rows, "a long, b long, bits int")
+    for distance, segments in [(2, 4), (3, 8), (4, 8)]:
+        passed = pairs.where(simhash.within_budgets(F.col("a"), F.col("b"), distance, segments))
+        near, far = F.col("bits") <= distance, F.col("bits") > 2 * distance
+        assert passed.where(near).count() == pairs.where(near).count()
+        assert passed.where(far).count() < pairs.where(far).count() / 2
+
+
+def test_fingerprints_match_plain_python(spark):
+    """Every bit counted one by one, over fewer words than a shingle and more hashes than one step takes."""
+    texts = ["", "One", "one TWO", "a b c a b c", "ÄÖ ß\u00a0é\x0bΑΣ x", " ".join(f"w{k % 97}" for k in range(500))]
+    for text in texts:
+        words = WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text))
+        grams = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(g.encode(), 42) for g in grams]
+        want = sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text, at_once=50) & (2**64 - 1) == want
+
+
 def test_near_duplicates_of_odd_rows(docs, nothing):
     got = {r.doc_id: r for r in simhash.near_duplicates(docs).where("doc_id is not null").collect()}
     assert got[1].component_id == got[2].component_id == 0 and got[0].fingerprint == "0" * 16

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -66,25 +68,58 @@ def ring_keys(fp: Column, max_distance: int, segments: int) -> Column:
     return F.array(*[F.struct(F.lit(n).alias("place"), *[part(k).alias(f"s{j}") for j, k in enumerate(places)]) for n, places in enumerate(sorted(chosen))])
 
 
-def near_pairs(prints: DataFrame, max_distance: int = 2, segments: int = 4) -> DataFrame:
+def within_budgets(a: Column, b: Column, max_distance: int, segments: int) -> Column:
+    """True if some chain of segments on the ring stays within its share of ``max_distance`` at every length.
+
+    Of two fingerprints within ``max_distance`` bits, one start always has its first k segments differ in at
+    most ``k * max_distance / segments`` bits, for every k. Pairs without such a start are no candidates.
+    """
+    width = 64 // segments
+    differing = a.bitwiseXOR(b)
+
+    def chain(start: int, k: int) -> Column:
+        mask = sum(((1 << width) - 1) << width * ((start + j) % segments) for j in range(k))
+        return F.bit_count(differing.bitwiseAND(F.lit(_signed(mask)).cast("long"))) <= k * max_distance // segments
+
+    starts = [reduce(Column.__and__, [chain(start, k) for k in range(1, segments)]) for start in range(segments)]
+    return reduce(Column.__or__, starts)
+
+
+def _signed(word: int) -> int:
+    return word - (1 << 64) if word >> 63 else word
+
+
+def near_pairs(prints: DataFrame, max_distance: int = 2, segments: int | None = None, bucket: int = 8) -> DataFrame:
     """Links (a, b) that join all distinct fingerprints of ``prints`` within ``max_distance`` bits.
 
-    The ring filter first drops every fingerprint that shares no key with another one. Two fingerprints
-    within 2r bits have a word in common that differs from each in at most r bits, so the rest meet at
-    those words and are linked to the smallest one there, if the full Hamming distance allows it. That
-    takes one row per changed bit, never one per pair, however large a group of near copies is. Only
-    distances 0 and 2 are supported.
+    Fingerprints that share a ring key meet in its bucket. Pairs of a bucket pass the chain budgets and then
+    the full Hamming check. Buckets of more than ``bucket`` fingerprints would give too many pairs. Theirs
+    meet at middle words instead: two fingerprints within d bits have a word in common that differs from one
+    in at most d // 2 bits and from the other in at most d - d // 2. Each links to the smallest one there that
+    is within d // 2, which joins the same fingerprints without listing all pairs. A middle word has at most
+    65 fingerprints for distances 1 and 2, and 2,081 for 3 and 4. Greater distances raise an error.
     """
-    if max_distance not in (0, 2):
-        raise ValueError("max_distance must be 0 or 2")
+    if not 0 <= max_distance <= 4:
+        raise ValueError("max_distance must be from 0 to 4")
+    segments = segments or (4 if max_distance <= 2 else 8)
+    near = within_budgets(F.col("a"), F.col("b"), max_distance, segments) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     keyed = prints.select("fp", F.explode(ring_keys(F.col("fp"), max_distance, segments)).alias("key"))
-    crowded = keyed.groupBy("key").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low < high").select("key")
-    left = keyed.join(crowded, "key", "left_semi").select("fp").distinct()
-    changes = [0, *[1 << k if k < 63 else -(1 << 63) for k in range(64)]] if max_distance else [0]
-    met = left.select("fp", F.explode(F.array(*[F.col("fp").bitwiseXOR(F.lit(c).cast("long")) for c in changes])).alias("word"))
-    lowest = met.groupBy("word").agg(F.min("fp").alias("a"), F.max("fp").alias("b")).where("a < b").select("word", "a")
-    pairs = met.join(lowest, "word").where("a < fp").select("a", F.col("fp").alias("b")).distinct()
-    return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
+    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    written = work_path(prints.sparkSession, "buckets", unique=True)
+    keyed.join(sizes, "key").write.parquet(written)
+    met = prints.sparkSession.read.parquet(written)
+
+    few = met.where(F.col("n") <= bucket)
+    paired = few.select("key", F.col("fp").alias("a")).join(few.select("key", F.col("fp").alias("b")), "key").where("a < b").where(near)
+
+    half = max_distance // 2
+    flips = [(_signed(sum(1 << k for k in bits)), n <= half) for n in range(max_distance - half + 1) for bits in combinations(range(64), n)]
+    changes = F.from_json(F.lit(json.dumps([{"flip": flip, "close": close} for flip, close in flips])), "array<struct<flip:long,close:boolean>>")
+    many = met.where(F.col("n") > bucket).select("fp").distinct().select("fp", F.explode(changes).alias("c"))
+    words = many.select("fp", F.col("fp").bitwiseXOR(F.col("c.flip")).alias("word"), "c.close")
+    centres = words.groupBy("word").agg(F.min(F.when(F.col("close"), F.col("fp"))).alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1 and centre is not null")
+    starred = words.join(centres, "word").where("fp != centre").select(F.least("fp", "centre").alias("a"), F.greatest("fp", "centre").alias("b")).where(near)
+    return paired.select("a", "b").union(starred).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
