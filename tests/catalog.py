@@ -139,3 +139,10 @@ ORACLE_CASES.update({
     "training_set_as_known": (sv.training_set_as_known, sv.TRAINING_SET_AS_KNOWN_SQL, K),
     "build_full_feature_table": (ff.build_full_feature_table, ff.BUILD_FULL_FEATURE_TABLE_SQL, K),
 })
+
+from weekcast.plans import spread as sp
+
+ORACLE_CASES.update({
+    "neighbour_case_features": (sp.neighbour_case_features, sp.NEIGHBOUR_CASE_FEATURES_SQL, K),
+    "weather_case_delays": (sp.weather_case_delays, sp.WEATHER_CASE_DELAYS_SQL, ["city", "reading", "delay"]),
+})
