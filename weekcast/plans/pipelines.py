@@ -124,7 +124,11 @@ def cohort_features(lags: Sequence[int], windows: Sequence[int]) -> list[str]:
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long feature table: one row per panel row and feature of its city's preset."""
-    t = Tables(spark, data_dir)
+    return long_features(Tables(spark, data_dir))
+
+
+def long_features(t: Tables) -> DataFrame:
+    """The long feature table of the given readings and presets."""
     wide, lags, windows = feature_frame(t)
     entries = []
     for k in lags:
