@@ -4,7 +4,7 @@ Least squares with two regressors is solved in closed form from centred second m
 (``var_pop``/``covar_pop``, which Spark accumulates with numerically stable updates), one
 grouped aggregation for all series at once. The negative binomial model is fitted by
 iteratively reweighted least squares: each iteration is one grouped aggregation of the
-weighted cross products over all (cohort, dispersion) keys, and the small per-key
+weighted cross products per cohort, for all its dispersions side by side, and the small per-key
 systems are solved on the driver, where the coefficient table (keys x parameters) is
 bounded by the number of cohorts and candidate dispersions.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Relative size of the determinant below which a two-regressor system is singular
@@ -59,75 +59,68 @@ def predict_ols2(df: DataFrame, coefs: DataFrame, keys: Sequence[str], x1: str,
 
 # ---------------------------------------------------------------- negative binomial (NB2)
 
-def _design(xs: Sequence[str]) -> list[Column]:
-    return [F.lit(1.0)] + [F.col(f"_c_{x}") for x in xs]
-
-
-def nb_irls(
-    spark: SparkSession,
+def nb_fits(
     data: DataFrame,
     keys: Sequence[str],
     y: str,
     xs: Sequence[str],
-    max_iter: int = 50,
+    alphas: Sequence[float] | dict[tuple, float],
+    max_iter: int = 100,
     tol: float = 1e-8,
 ) -> DataFrame:
-    """Maximum-likelihood NB2 fits (mean exp(b.x), variance mu + alpha mu^2) per key.
+    """Maximum-likelihood NB2 fits (mean exp(b.x), variance mu + alpha mu^2) per key and dispersion.
 
-    ``data`` carries the key columns (which include ``alpha``), ``y`` and the regressors.
-    Regressors are centred per key for conditioning; the returned intercept is on the
-    original scale. Returns (keys, b0, b_<x>...) with one row per key.
+    ``alphas`` lists the dispersions to fit for every key, or names one for each key; other keys are left out.
+    All dispersions are fitted side by side in one pass over the rows per iteration, and keys take part until
+    all their fits have settled. Returns (keys, alpha, b0, b_<x>..., converged); ``converged`` is false for fits
+    that still moved after ``max_iter`` iterations or ran out of range. ``data`` is read once per iteration, so
+    cache it. The table of coefficients has one row per key.
     """
-    keys = list(keys)
-    p = len(xs) + 1
-    means = data.groupBy(*keys).agg(*[F.avg(x).alias(f"_mu_{x}") for x in xs], F.avg(y).alias("_ybar"))
-    d = data.join(means, keys).select(
-        *keys, F.col(y).cast("double").alias("_y"), *[(F.col(x) - F.col(f"_mu_{x}")).alias(f"_c_{x}") for x in xs],
-    ).cache()
-    start = {tuple(r[k] for k in keys): (r, np.array([np.log(max(r["_ybar"], 1e-8))] + [0.0] * len(xs)))
-             for r in means.collect()}
-    coef = {k: v[1] for k, v in start.items()}
-    schema = ", ".join([f"`{k}` {data.schema[k].dataType.simpleString()}" for k in keys] + [f"_b{i} double" for i in range(p)])
-    X = _design(xs)
+    keys, p, spark = list(keys), len(xs) + 1, data.sparkSession
+    found = data.groupBy(*keys).agg(F.avg(y).alias("_y"), *[F.avg(x).alias(f"_{x}") for x in xs]).collect()
+    means = {tuple(r[k] for k in keys): np.array([r["_y"], *[r[f"_{x}"] for x in xs]], float) for r in found}
+    if isinstance(alphas, dict):
+        means = {k: v for k, v in means.items() if k in alphas}
+    tried = {k: [float(alphas[k])] if isinstance(alphas, dict) else [float(a) for a in alphas] for k in means}
+    coefs = {k: np.tile([np.log(max(m[0], 1e-8)), *[0.0] * len(xs)], (len(tried[k]), 1)) for k, m in means.items()}
+    settled = {k: np.zeros(len(tried[k]), bool) for k in means}
+    failed = {k: np.zeros(len(tried[k]), bool) for k in means}
+    key_types = [f"`{k}` {data.schema[k].dataType.simpleString()}" for k in keys]
+
+    # Regressors are taken as differences from their mean, which keeps the systems well conditioned.
+    x = [F.lit(1.0), *[F.col(c) - F.col("_m")[i + 1] for i, c in enumerate(xs)]]
+    models = range(max((len(a) for a in tried.values()), default=0))
     for _ in range(max_iter):
-        ctab = spark.createDataFrame([(*k, *map(float, b)) for k, b in coef.items()], schema)
-        j = d.join(F.broadcast(ctab), keys)
-        eta = sum((F.col(f"_b{i}") * X[i] for i in range(p)), F.lit(0.0))
-        mu = F.exp(eta)
-        j = j.withColumns({"_eta": eta, "_mu": mu})
-        w = F.col("_mu") / (1 + F.col("alpha") * F.col("_mu"))
-        z = F.col("_eta") + (F.col("_y") - F.col("_mu")) / F.col("_mu")
-        aggs = []
-        for a in range(p):
-            for b in range(a, p):
-                aggs.append(F.sum(w * X[a] * X[b]).alias(f"_a{a}_{b}"))
-            aggs.append(F.sum(w * X[a] * z).alias(f"_r{a}"))
-        rows = j.groupBy(*keys).agg(*aggs).collect()
-        change = 0.0
-        for r in rows:
-            k = tuple(r[c] for c in keys)
-            A = np.zeros((p, p))
-            for a in range(p):
-                for b in range(a, p):
-                    A[a, b] = A[b, a] = r[f"_a{a}_{b}"]
-            rhs = np.array([r[f"_r{a}"] for a in range(p)])
-            try:
-                nb = np.linalg.solve(A, rhs)
-            except np.linalg.LinAlgError:
-                nb = np.linalg.lstsq(A, rhs, rcond=None)[0]
-            change = max(change, float(np.max(np.abs(nb - coef[k]))))
-            coef[k] = nb
-        if change < tol:
+        live = [k for k in means if not (settled[k] | failed[k]).all()]
+        if not live:
             break
-    d.unpersist()
-    out = []
-    for k, b in coef.items():
-        r = start[k][0]
-        b0 = float(b[0] - sum(b[i + 1] * r[f"_mu_{x}"] for i, x in enumerate(xs)))
-        out.append((*k, b0, *map(float, b[1:])))
-    schema_out = ", ".join([f"`{k}` {data.schema[k].dataType.simpleString()}" for k in keys]
-                           + ["b0 double"] + [f"`b_{x}` double" for x in xs])
-    return spark.createDataFrame(out, schema_out)
+        table = spark.createDataFrame([(*k, means[k].tolist(), tried[k], coefs[k].tolist()) for k in live],
+                                      ", ".join([*key_types, "_m array<double>", "_alpha array<double>", "_b array<array<double>>"]))
+        rows = data.join(F.broadcast(table), keys)
+        rows = rows.select(*keys, F.col(y).cast("double").alias("_y"), "_alpha", *[v.alias(f"_x{a}") for a, v in enumerate(x)],
+                           *[sum((F.col("_b")[i][a] * x[a] for a in range(1, p)), F.col("_b")[i][0]).alias(f"_eta{i}") for i in models])
+        sums = []
+        for i in models:
+            mu = F.exp(f"_eta{i}")
+            weight, working = mu / (1 + F.col("_alpha")[i] * mu), F.col(f"_eta{i}") + (F.col("_y") - mu) / mu
+            sums += [F.sum(weight * F.col(f"_x{a}") * F.col(f"_x{b}")) for a in range(p) for b in range(a, p)]
+            sums += [F.sum(weight * F.col(f"_x{a}") * working) for a in range(p)]
+        upper = np.triu_indices(p)
+        for r in rows.groupBy(*keys).agg(F.array(*sums).alias("_sums")).collect():
+            k = tuple(r[c] for c in keys)
+            for i, own in enumerate(np.array(r["_sums"], float).reshape(len(models), -1)):
+                if settled[k][i] or failed[k][i]:
+                    continue
+                system = np.zeros((p, p))
+                system[upper] = system.T[upper] = own[:-p]
+                new = np.linalg.lstsq(system, own[-p:], rcond=None)[0] if np.isfinite(own).all() else np.full(p, np.nan)
+                failed[k][i] = not np.isfinite(new).all()
+                if not failed[k][i]:
+                    settled[k][i] = np.abs(new - coefs[k][i]).max() < tol
+                    coefs[k][i] = new
+    out = [(*k, alpha, float(b[0] - b[1:] @ means[k][1:]), *b[1:].tolist(), bool(done))
+           for k in means for alpha, b, done in zip(tried[k], coefs[k], settled[k])]
+    return spark.createDataFrame(out, ", ".join([*key_types, "alpha double", "b0 double", *[f"`b_{c}` double" for c in xs], "converged boolean"]))
 
 
 def nb_predict(df: DataFrame, coefs: DataFrame, keys: Sequence[str], xs: Sequence[str], name: str = "mu") -> DataFrame:

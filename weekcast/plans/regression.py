@@ -3,7 +3,9 @@ negative binomial regression per city."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.models import linear as L
@@ -119,29 +121,25 @@ NB_NAMES = {
 def negative_binomial(spark: SparkSession, data_dir: str, alphas=NB_ALPHAS, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
     """Per city: NB2 regression on the compact readings, dispersion chosen by hold-out MAE, refitted on all rows.
 
-    Every (city, alpha) pair is fitted in the same aggregation passes; the score is the
-    hold-out MAE of truncated forecasts, the least score wins (ties to the smaller alpha).
+    The score is the hold-out MAE of truncated forecasts, the least score wins (ties to the smaller alpha). Only
+    fits that converged are compared and returned: where the final one did not, the coefficients are null, and
+    where none did, alpha and score are too.
     """
     t = Tables(spark, data_dir)
-    panel = compact_panel(t).where(F.col("total_cases").isNotNull())
-    for c in COMPACT:
-        panel = panel.where(F.col(c).isNotNull())
-    train_flag = F.col("week_start_date") < F.lit(cutoff).cast("date")
-    panel = panel.withColumn("_train", train_flag)
-    both = panel.groupBy("city").agg(F.count_if("_train").alias("_nt"), F.count_if(~F.col("_train")).alias("_nv"))
-    cities = both.where((F.col("_nt") > 0) & (F.col("_nv") > 0)).select("city")
-    panel = panel.join(cities, "city", "left_semi").cache()
-    train = panel.where("_train").withColumn("alpha", F.explode(F.array(*[F.lit(float(a)) for a in alphas])))
-    fits = L.nb_irls(spark, train, ["city", "alpha"], "total_cases", COMPACT)
+    complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in ["total_cases", *COMPACT]])
+    panel = compact_panel(t).where(complete).withColumn("_train", F.col("week_start_date") < F.lit(cutoff).cast("date"))
+    both = panel.groupBy("city").agg(F.bool_or("_train").alias("_some"), F.bool_and("_train").alias("_all")).where("_some and not _all")
+    panel = panel.join(both.select("city"), "city", "left_semi").select("city", "total_cases", *COMPACT, "_train").cache()
+    fits = L.nb_fits(panel.where("_train"), ["city"], "total_cases", COMPACT, alphas).where("converged")
     hold = L.nb_predict(panel.where(~F.col("_train")), fits, ["city"], COMPACT)
     y = F.col("total_cases").cast("double")
     # From 2^53 on a double is a whole number, and may be too large for floor's bigint.
     whole = F.when(F.col("mu") < 2.0**53, F.floor("mu").cast("double")).otherwise(F.col("mu"))
     scores = hold.groupBy("city", "alpha").agg(F.avg(F.abs(y - whole)).alias("score"))
-    best = scores.groupBy("city").agg(F.min_by(F.struct("alpha", "score"), F.struct("score", "alpha")).alias("_b"))
-    best = best.select("city", "_b.alpha", "_b.score")
-    full = panel.join(best.select("city", "alpha"), "city")
-    refit = L.nb_irls(spark, full, ["city", "alpha"], "total_cases", COMPACT)
-    out = best.join(refit, ["city", "alpha"])
+    best = scores.groupBy("city").agg(F.min(F.struct("score", "alpha")).alias("_b")).select("city", "_b.alpha", "_b.score")
+    # One row per city, so that neither the scores nor the cities are worked out again for the result.
+    chosen = panel.select("city").distinct().join(best, "city", "left").collect()
+    refit = L.nb_fits(panel, ["city"], "total_cases", COMPACT, {(r.city,): r.alpha for r in chosen if r.alpha is not None}).where("converged")
     panel.unpersist()
+    out = spark.createDataFrame(chosen, "city string, alpha double, score double").join(refit.drop("alpha"), "city", "left")
     return out.select("city", "alpha", "score", "b0", *[F.col(f"b_{c}").alias(n) for c, n in NB_NAMES.items()])
