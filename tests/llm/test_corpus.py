@@ -328,6 +328,17 @@ def test_alignment_matches_plain_python(spark, docs, nothing, monkeypatch):
     assert alignment.align_tokenizers(nothing, *paths).count() == 0
 
 
+def test_alignment_writes_small_rows_only(spark):
+    """Made-up texts of one portion with far more id pairs than a row may hold."""
+    rng = random.Random(11)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=7)) for _ in range(60)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = alignment.align_portions(docs, vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model")).collect()
+    lists = [[v for v in r if isinstance(v, list)] for r in rows]
+    assert sorted(r.id for r in rows if r.first is None) == list(range(200)) and sum(len(r.pairs or []) for r in rows) > 2 * alignment.PAIRS_A_ROW
+    assert max(len(v) for own in lists for v in own) <= alignment.PAIRS_A_ROW
+
+
 def test_toxicity_is_learned_from_labels(spark, nothing):
     """Made-up insults: a stem with changing ends, sometimes spelt with a digit."""
     rng = random.Random(6)

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, Window
@@ -164,32 +165,43 @@ def aligner(path_a: str, path_b: str) -> Aligner:
 
 
 TEXT_COLUMNS = ["n_a", "n_b", "n_groups", "n_links"]
+# Parquet is read thousands of rows at a time, so no row may hold much.
+PAIRS_A_ROW = 1024
 
 
 def align_portions(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per portion of documents: what :meth:`Aligner.align` finds, and its distinct pairs with their documents."""
+    """What :meth:`Aligner.align` finds, a row per document, and rows with the distinct id pairs of each portion of documents.
+
+    Documents name their pairs by ``use_place``, the place in the portion's list. A row of pairs, which has no
+    document, holds those from place ``first`` on and in how many of the portion's documents each is linked.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, number = aligner(path_a, path_b), 0
+        cut = lambda ends, values, name: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, types[name].value_type))
+        rows = lambda n, **given: pa.RecordBatch.from_arrays([given[c] if c in given else pa.nulls(n, t) for c, t in types.items()], names=list(types))
         for batch in batches:
             at = 0
             for texts in in_portions(batch.column(1).to_pylist()):
                 found = own.align(texts)
                 pairs, place, held = np.unique(found["use_pair"], return_inverse=True, return_counts=True)
-                row = {"portion": [(batch.column(2)[0].as_py() << 32) + number], "ids": [batch.column(0).slice(at, len(texts)).to_pylist()],
-                       **{name: [found[name]] for name in TEXT_COLUMNS}, "groups_sha256": [found["groups_sha256"]],
-                       "use_text": [found["use_text"]], "use_place": [place], "use_times": [found["use_times"]], "pairs": [pairs], "held": [held]}
-                yield pa.RecordBatch.from_arrays([pa.array(v, types[name]) for name, v in row.items()], names=list(row))
+                portion, ends = (batch.column(2)[0].as_py() << 32) + number, np.searchsorted(found["use_text"], np.arange(len(texts) + 1))
+                yield rows(len(texts), portion=pa.array([portion] * len(texts), pa.int64()), id=batch.column(0).slice(at, len(texts)),
+                           **{c: pa.array(found[c], pa.int64()) for c in TEXT_COLUMNS}, groups_sha256=pa.array(found["groups_sha256"], pa.string()),
+                           use_place=cut(ends, place, "use_place"), use_times=cut(ends, found["use_times"], "use_times"))
+                first = np.arange(0, len(pairs), PAIRS_A_ROW)
+                ends = np.append(first, len(pairs))
+                yield rows(len(first), portion=pa.array([portion] * len(first), pa.int64()), first=pa.array(first, pa.int64()),
+                           pairs=cut(ends, pairs, "pairs"), held=cut(ends, held, "held"))
                 at, number = at + len(texts), number + 1
 
-    numbers = pa.list_(pa.int64())
     kind = docs.schema[id_col].dataType.simpleString()
-    id_type = docs.select(id_col).limit(0).toArrow().schema.field(0).type
-    types = {"portion": pa.int64(), "ids": pa.list_(id_type), **{n: numbers for n in TEXT_COLUMNS}, "groups_sha256": pa.list_(pa.string()),
-             **{n: numbers for n in ("use_text", "use_place", "use_times", "pairs", "held")}}
-    schema = ", ".join([f"portion long, ids array<{kind}>", *[f"{n} array<long>" for n in TEXT_COLUMNS], "groups_sha256 array<string>",
-                        *[f"{n} array<long>" for n in ("use_text", "use_place", "use_times", "pairs", "held")]])
-    rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.spark_partition_id().cast("long").alias("part"))
-    return rows.mapInArrow(run, schema)
+    types = {"portion": pa.int64(), "id": docs.select(id_col).limit(0).toArrow().schema.field(0).type, **{c: pa.int64() for c in TEXT_COLUMNS},
+             "groups_sha256": pa.string(), "use_place": pa.list_(pa.int32()), "use_times": pa.list_(pa.int64()),
+             "first": pa.int64(), "pairs": pa.list_(pa.int64()), "held": pa.list_(pa.int64())}
+    schema = ", ".join(["portion long", f"id {kind}", *[f"{c} long" for c in TEXT_COLUMNS],
+                        "groups_sha256 string, use_place array<int>, use_times array<long>, first long, pairs array<long>, held array<long>"])
+    rows_in = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.spark_partition_id().cast("long").alias("part"))
+    return rows_in.mapInArrow(run, schema)
 
 
 def linked_pairs(portions: DataFrame, width: int) -> DataFrame:
@@ -215,19 +227,20 @@ def align_tokenizers(docs: DataFrame, path_a: str, path_b: str, id_col: str = "d
     align_portions(docs, path_a, path_b, id_col, text_col).write.parquet(path)
     portions = spark.read.parquet(path)
     width = aligner(path_a, path_b).width
-    each = portions.select("portion", F.posexplode("pairs").alias("place", "pair"))
-    found = each.join(linked_pairs(portions, width), "pair").select("portion", F.col("place").cast("long").alias("place"), "documents", F.col("best").cast("long").alias("best"))
+    listed = portions.where("first is not null")
+    each = listed.select("portion", "first", F.posexplode("pairs").alias("place", "pair"))
+    found = each.join(linked_pairs(listed, width), "pair").select("portion", (F.col("first") + F.col("place")).alias("place"), "documents", F.col("best").cast("long").alias("best"))
 
     def finish(texts: pa.Table, pairs: pa.Table) -> pa.Table:
-        own = {name: texts.column(name).combine_chunks().flatten() for name in texts.column_names[1:]}
         order = np.argsort(pairs.column("place").to_numpy())
         documents, best = (pairs.column(n).to_numpy()[order] for n in ("documents", "best"))
-        text, place, times = (own[n].to_numpy() for n in ("use_text", "use_place", "use_times"))
-        add = lambda values: pa.array(np.bincount(text, times * values[place], len(own["ids"])).astype(np.int64)) if len(text) else pa.array(np.zeros(len(own["ids"]), np.int64))
-        return pa.table([own["ids"], *[own[n] for n in TEXT_COLUMNS], add(best), add(documents), own["groups_sha256"]],
+        place, times = (texts.column(n).combine_chunks().flatten().to_numpy() for n in ("use_place", "use_times"))
+        text = np.repeat(np.arange(len(texts)), pc.list_value_length(texts.column("use_place")).to_numpy())
+        add = lambda values: pa.array(np.bincount(text, times * values[place], len(texts)).astype(np.int64))
+        return pa.table([texts.column("id"), *[texts.column(n) for n in TEXT_COLUMNS], add(best), add(documents), texts.column("groups_sha256")],
                         names=[id_col, *TEXT_COLUMNS, "n_best", "count_sum", "groups_sha256"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"`{id_col}` {kind}, " + ", ".join(f"{n} long" for n in [*TEXT_COLUMNS, "n_best", "count_sum"]) + ", groups_sha256 string"
-    texts = spark.read.parquet(path).select("portion", "ids", *TEXT_COLUMNS, "groups_sha256", "use_text", "use_place", "use_times")
+    texts = spark.read.parquet(path).where("first is null").select("portion", "id", *TEXT_COLUMNS, "groups_sha256", "use_place", "use_times")
     return texts.groupBy("portion").cogroup(found.groupBy("portion")).applyInArrow(finish, schema)
