@@ -84,6 +84,36 @@ def test_stack_learns_and_never_sees_later_labels(spark):
     assert "x_lag_1" in true.features[0]
 
 
+def test_small_groups_do_not_share_a_task(spark):
+    rows = made_up_rows(spark, lambda n: n).withColumn("part", F.col("district_id").cast("int"))
+    found = stacking.stack_groups(rows, ["city"], ["x_lag_1", "x_lag_2", "week_sin", "week_cos"])
+    assert found.select(F.spark_partition_id()).distinct().count() == 2
+
+
+def test_sweep_scores_a_model_by_its_first_trees():
+    rng = np.random.default_rng(6)
+    cohort = cohorts.Cohort(rng.normal(size=(120, 3)), np.log1p(rng.integers(0, 30, 120)), np.repeat([0, 1], 60))
+    train, spec = np.tile(np.arange(60) < 40, 2), boosting.Settings(depth=3)
+    bins = boosting.to_bins(cohort.values, boosting.bin_edges(cohort.values[train]))
+    for count, error in zip((2, 5), cohort.sweep(train, ~train, spec, (2, 5))):
+        short = boosting.grow(bins, cohort.target, train[None], [boosting.Settings(depth=3, rounds=count)], cohort.levels(train[None])).score[0]
+        assert error == pytest.approx(np.abs(np.maximum(0, np.expm1(short)) - np.expm1(cohort.target))[~train].sum())
+
+
+def test_sums_of_both_children_follow_from_one(monkeypatch):
+    """Leaves of deep trees equal means of the rows that reach them, whether columns are summed up one or two at a time."""
+    rng = np.random.default_rng(7)
+    bins, target = rng.integers(0, boosting.BINS, (500, 5)), rng.normal(size=500)
+    scores = []
+    for dense in (0, 10_000):
+        monkeypatch.setattr(boosting, "DENSE", dense)
+        model = boosting.grow(bins, target, np.ones((1, 500), bool), [boosting.Settings(rounds=1, depth=6, rate=1.0, l2=0.0)])
+        scores.append(model.score[0])
+        for leaf in np.unique(model.score[0].round(9)):
+            assert target[np.isclose(model.score[0], leaf, atol=1e-8)].mean() == pytest.approx(leaf, abs=1e-6)
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_boosted_forecasts_beat_the_district_mean(spark, sf_mid):
     got = stacking.boosted_trees(spark, sf_mid).toPandas()
     labels = latest_labels(spark.read.parquet(f"{sf_mid}/weekly_cases.parquet"), drop_null=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weekcast.functions.calendar import season
 from weekcast.models.boosting import Boosting, Settings, bin_edges, to_bins
-from weekcast.models.cohorts import HELD_OUT_SHARE, MOST_ROWS, district_levels
+from weekcast.models.cohorts import HELD_OUT_SHARE, MOST_ROWS, TASKS, district_levels
 from weekcast.plans.pipelines import COMPACT
 from weekcast.plans.surveillance import clean_labels, clean_panel
 from weekcast.sources.tables import Tables
@@ -106,7 +106,7 @@ def outbreak_risk_forecast(spark: SparkSession, data_dir: str, first: str = FIRS
 
     # Districts are dealt regardless of their city: most cities alone have too few outbreaks to learn from.
     parts = labels.agg(F.greatest(F.ceil(F.count(F.lit(1)) / MOST_ROWS), F.lit(1))).scalar()
-    scored = rows.withColumn("part", F.pmod(F.xxhash64("district_id"), parts)).groupBy("part").applyInPandas(
+    scored = rows.withColumn("part", F.pmod(F.xxhash64("district_id"), parts)).repartition(TASKS, "part").groupBy("part").applyInPandas(
         fit, "district_id long, week_start_date date, city string, threshold double, total_cases int, probability double")
     due = (F.col("week_start_date") >= first_day) | F.col("total_cases").isNull()
     return scored.where(due & F.col("threshold").isNotNull()).select(*KEY, "city", "threshold", (F.col("total_cases") > F.col("threshold")).alias("outbreak"), "probability")
