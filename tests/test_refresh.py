@@ -23,3 +23,12 @@ def test_refresh_equals_a_rebuild_and_can_be_repeated(spark, odd_dir, tmp_path):
     assert refresh.refresh_features(t, table, new, 1).count() == len(changes)
     assert refresh.refresh_features(t, table, new, 2).count() == 0
     assert rows(refresh.stored_features(spark, table)) == rebuilt
+
+
+def test_refresh_never_groups_the_rebuilt_features(spark, odd_dir, tmp_path, monkeypatch):
+    """A grouping would hold all features of a task in memory; they go to the join as they are built."""
+    t, plans = Tables(spark, odd_dir), []
+    write_batch(str(tmp_path / "features"), refresh.features_of(t, t.weekly_features.limit(50)), 0)
+    monkeypatch.setattr(refresh, "write_batch", lambda table, rows, number: (plans.append(rows._jdf.queryExecution().optimizedPlan().toString()), write_batch(table, rows, number)))
+    refresh.refresh_features(t, str(tmp_path / "features"), t.weekly_features, 1)
+    assert "Join LeftOuter" in plans[0] and "Union" not in plans[0]

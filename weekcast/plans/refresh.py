@@ -6,7 +6,9 @@ refresh changed. The latest batch that has a row decides its value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.plans.pipelines import long_features
@@ -44,8 +46,9 @@ def refresh_features(t: Tables, table_dir: str, new: DataFrame, number: int) ->
     touched = new.select("district_id").distinct()
     rebuilt = features_of(t, t.weekly_features.join(touched, "district_id", "left_semi"))
     stored = stored_features(t.spark, table_dir, number).join(touched, "district_id", "left_semi")
-    both = stored.withColumnRenamed("value", "old_value").unionByName(rebuilt, allowMissingColumns=True)
-    compared = both.groupBy(*FEATURE_KEY).agg(F.max("old_value").alias("old_value"), F.max("value").alias("value"))
-    changed = compared.where("value is not null").where(F.col("old_value").isNull() | (F.abs(F.col("value") - F.col("old_value")) > ROUNDING))
+    # As a join, rebuilt features go straight to the shuffle; a grouping would first hold all of a task's features in memory.
+    old = stored.select(*[F.col(c).alias(f"_{c}") for c in FEATURE_KEY], F.col("value").alias("old_value"))
+    compared = rebuilt.join(old, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FEATURE_KEY]), "left")
+    changed = compared.select(*FEATURE_KEY, "old_value", "value").where("value is not null").where(F.col("old_value").isNull() | (F.abs(F.col("value") - F.col("old_value")) > ROUNDING))
     write_batch(table_dir, changed, number)
     return t.spark.read.schema(STORED).parquet(table_dir).where(F.col("batch") == number).drop("batch")
