@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.functions.calendar import season
-from weekcast.operators.panel import with_preset
+from weekcast.operators.panel import by_district, with_preset
 from weekcast.plans.surveillance import clean_panel
 from weekcast.sources.ingest import INGEST_WEEKLY_FEATURES_SQL
 from weekcast.sources.tables import Tables
@@ -59,6 +59,7 @@ def build_full_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     One shuffle by district serves every gap fill, lag and rolling statistic; a district's history is one group.
     """
     t = Tables(spark, data_dir)
+    t.weekly_features = by_district(t.weekly_features)
     rows = with_preset(clean_panel(t).select(*KEY, "city", "weekofyear", *ORDERED), t.model_presets, ["lags", "windows"])
     wide = rows.groupBy("district_id").applyInPandas(
         district_windows, "district_id long, week_start_date date, city string, weekofyear int, filled array<double>, "
