@@ -1,6 +1,6 @@
 """Tables built district by district shuffle their readings once."""
 
-from weekcast.plans import full_features
+from weekcast.plans import full_features, pipelines
 from weekcast.spec import READINGS
 
 
@@ -19,3 +19,9 @@ def reading_shuffles(df) -> int:
 
 def test_full_feature_table_shuffles_readings_once(spark, sf_small):
     assert reading_shuffles(full_features.build_full_feature_table(spark, sf_small)) == 1
+
+
+def test_sequence_dataset_shuffles_readings_by_district_only(spark, sf_small):
+    plan = pipelines.build_sequence_dataset(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not [line for line in dealt if "week_start_date" in line.split("hashpartitioning(")[1].split(")")[0]]
