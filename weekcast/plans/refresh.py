@@ -33,7 +33,8 @@ def stored_features(spark: SparkSession, table_dir: str, before: int | None = No
     """Current rows of the table, or those that it had before the batch of number ``before``."""
     rows = spark.read.schema(STORED).parquet(table_dir)
     rows = rows if before is None else rows.where(F.col("batch") < before)
-    return rows.groupBy(*FEATURE_KEY).agg(F.max_by("value", "batch").alias("value"))
+    # Shuffled first: combined where it is read, a whole file's features would be held in memory.
+    return rows.repartition(*FEATURE_KEY).groupBy(*FEATURE_KEY).agg(F.max_by("value", "batch").alias("value"))
 
 
 def refresh_features(t: Tables, table_dir: str, new: DataFrame, number: int) -> DataFrame:
