@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from weekcast.models import boosting, cohorts
+from weekcast.models import boosting, cohorts, trees
 from weekcast.operators.panel import latest_labels
-from weekcast.plans import stacking, tuning
+from weekcast.plans import learning, stacking, tuning
 
 WEEK = dt.date(2015, 1, 5)
 
@@ -123,6 +123,15 @@ def test_boosted_forecasts_beat_the_district_mean(spark, sf_mid):
     assert (both.actual - both.prediction).abs().mean() < (both.actual - both.level).abs().mean()
 
 
+def test_stopping_curve_ends_by_patience_whatever_the_first_limit(spark, sf_mid):
+    short, long = (learning.early_stopping(spark, sf_mid, first_limit=k).toPandas() for k in (16, 64))
+    assert short.equals(long) and len(short) > 100
+    for _, own in short.groupby("city"):
+        curve = own.sort_values("round").mae.tolist()
+        assert own["round"].tolist() == list(range(1, len(curve) + 1)) and own[own.is_best]["round"].tolist() == [int(np.argmin(curve)) + 1]
+        assert trees.stopping_round(curve) in (len(curve), None)
+
+
 def test_random_search_scores_every_fold(spark, sf_mid):
     rows = tuning.random_search(spark, sf_mid, n_candidates=6).collect()
     cities = {r.city for r in rows}
