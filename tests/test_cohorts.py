@@ -123,6 +123,23 @@ def test_boosted_forecasts_beat_the_district_mean(spark, sf_mid):
     assert (both.actual - both.prediction).abs().mean() < (both.actual - both.level).abs().mean()
 
 
+def test_window_forecasts_beat_the_district_mean_and_shuffle_windows_once(spark, sf_mid):
+    found = learning.window_regression(spark, sf_mid)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning(city") == 2 and plan.count("FlatMapGroupsInPandas") == 1
+    got = found.toPandas()
+    labels = latest_labels(spark.read.parquet(f"{sf_mid}/weekly_cases.parquet"), drop_null=True)
+    means = labels.where("week_start_date < '2020-01-01'").groupBy("district_id").agg(F.avg("total_cases").alias("level")).toPandas()
+    both = got.merge(means, on="district_id", how="left").fillna({"level": 0})
+    assert len(got) == len(got.drop_duplicates(["district_id", "week_start_date"])) > 1000 and np.isfinite(got.prediction).all()
+    assert (both.actual - both.prediction).abs().mean() < (both.actual - both.level).abs().mean()
+
+
+def test_windows_are_scaled_by_training_rows():
+    values = np.array([[1.0, 5.0], [3.0, 5.0], [5.0, 9.0]])
+    assert learning.minmax(values, np.array([True, True, False])).tolist() == [[0, 0], [1, 0], [2, 0]]
+
+
 def test_stopping_curve_ends_by_patience_whatever_the_first_limit(spark, sf_mid):
     short, long = (learning.early_stopping(spark, sf_mid, first_limit=k).toPandas() for k in (16, 64))
     assert short.equals(long) and len(short) > 100
