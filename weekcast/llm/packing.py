@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from weekcast.llm.bpe import MAX_CACHED_WORDS, in_portions, packed
+from weekcast.llm.bpe import MAX_CACHED_WORDS, byte_alphabet, in_portions, packed
 
 SEPARATOR_ID = 0
 
@@ -26,8 +26,9 @@ SEPARATOR_ID = 0
 class WordEncoder:
     """Ids that the ``tokenizers`` library gives for texts, from a cache of white-space separated chunks.
 
-    New chunks are encoded by the library in one call, with a special token between them: the library reads what
-    stands between special tokens on its own, and its id shows where each chunk's ids end.
+    New words of small letters go straight to the vocabulary's model. Other chunks are encoded by the library in one
+    call, with a special token between them: the library reads what stands between special tokens on its own, and its
+    id shows where each chunk's ids end.
     """
 
     def __init__(self, path: str, max_cached: int = MAX_CACHED_WORDS):
@@ -40,30 +41,41 @@ class WordEncoder:
         self._not_space = re.compile("[\x1c-\x1f]").search
         # Up to here letters are their own normal form, so lower case is all that the library changes.
         self._hard = re.compile("[^\x00-\u02ff]|<\\|").search
+        # Small letters, and the marks behind them, which the tokenizer reads apart from each other.
+        self._word = re.compile("([a-z\u00df-\u00f6\u00f8-\u00ff]+)([!-/:-@\\[-`{-~]*)").fullmatch
+        shown = {byte: letter for letter, byte in byte_alphabet().items()}
+        self._spelt = {c: "".join(shown[b] for b in chr(c).encode()) for c in range(0xDF, 0x100)}
         self._max, self._cache = max_cached, {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, chunks: set[str]) -> None:
-        new = [c for c in chunks if c not in self._cache]
+        new = chunks.difference(self._cache)
         if len(self._cache) + len(new) > self._max:
             self._cache.clear()
-            new = list(chunks)
+            new = chunks
+        words = [m.groups() for m in map(self._word, new) if m]
+        tokenize = self._tokenizer.model.tokenize
+        for word in {word for word, _ in words}.difference(self._cache):
+            self._cache[word] = packed([t.id for t in tokenize(word if word.isascii() else word.translate(self._spelt))])
+        other = new.difference(self._cache, map("".join, words)).union({marks for _, marks in words if marks}).difference(self._cache)
         # Chunks that may hold a special token themselves are encoded one by one.
-        plain = [c for c in new if "<|" not in c]
+        plain = [c for c in other if "<|" not in c]
         ids = self._ids("".join([c + self._border for c in plain]))
         ends, raw, start = (4 * np.flatnonzero(ids == self._border_id)).tolist(), ids.tobytes(), 0
         for chunk, end in zip(plain, ends, strict=True):
             self._cache[chunk], start = raw[start:end], end + 4
-        for chunk in new:
-            if "<|" in chunk:
-                self._cache[chunk] = self._ids(chunk).tobytes()
+        for chunk in other.difference(plain):
+            self._cache[chunk] = self._ids(chunk).tobytes()
+        for word, marks in words:
+            if marks:
+                self._cache[word + marks] = self._cache[word] + self._cache[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed little-endian 32-bit ids of each text."""
         chunks = [None if self._not_space(t) else (t if self._hard(t) else t.lower()).split() for t in texts]
-        self._learn({c for cs in chunks if cs for c in cs})
+        self._learn(set().union(*filter(None, chunks)))
         ids = self._cache.__getitem__
         return [self._ids(t).tobytes() if cs is None else b"".join(map(ids, cs)) for t, cs in zip(texts, chunks)]
 
