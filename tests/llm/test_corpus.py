@@ -370,14 +370,15 @@ def test_packed_ids_match_the_library_for_mixed_texts():
             assert ids == bpe.packed(library.encode(text, add_special_tokens=False).ids), text
 
 
-def test_packed_words_are_learned_once_whatever_marks_follow():
+def test_packed_words_are_learned_once_whatever_marks_follow(monkeypatch):
     """Made-up words with letters beyond ASCII; only the marks themselves are new behind a known word."""
     path = vocabulary("word_bpe_49k.json")
     library, encoder = Tokenizer.from_file(path), packing.WordEncoder(path)
     texts = ["straße", "straße. straße, straße!? straße<|", "ŉa. Āb. ǆ; ÷. a÷b. it's. it.'s ª. º!", "", "..."]
     assert encoder.encode(texts) == [bpe.packed(library.encode(t, add_special_tokens=False).ids) for t in texts]
-    encoder._tokenizer = None
-    assert encoder.encode(["Straße... it, ..."])[0] == bpe.packed(library.encode("Straße... it, ...", add_special_tokens=False).ids)
+    asked = []
+    monkeypatch.setattr(encoder, "_ids", lambda text: asked.append(text) or np.zeros(0, "<u4"))
+    assert encoder.encode(["Straße... ..."]) == [bpe.packed(library.encode("Straße... ...", add_special_tokens=False).ids)] and not any(asked)
 
 
 def test_quality_network_sees_the_end_of_long_texts(monkeypatch):

@@ -210,3 +210,13 @@ def test_coverage_counts_follow_from_the_held_out_weeks(spark, sf_mid):
     assert (own[own.train_weeks >= 169].scored > 0).all() and (own[own.train_weeks <= 101].scored == 0).all() and own.scored.sum() > 0
     for column in ("train_weeks", "held_out", "scored", "covered"):
         assert own.groupby("city")[column].sum().to_dict() == city[column].to_dict()
+
+
+def test_window_parts_match_whole_windows():
+    rng = np.random.default_rng(4)
+    district = np.repeat([0, 1, 2], [9, 1, 6])
+    cohort, train = cohorts.Cohort(rng.normal(size=(16, 2)), np.zeros(16), district), np.arange(16) % 4 > 0
+    windows = np.array([[cohort.values[r - k] if r >= k and district[r - k] == district[r] else [0.0, 0.0] for k in (3, 2, 1, 0)] for r in range(16)])
+    maps = [rng.normal(size=(4, 3)), rng.normal(size=(4, 2))]
+    whole = np.hstack([windows.reshape(16, 8), windows.mean(2) @ np.hstack(maps)])
+    assert (cohort.window_bins(train, 4, maps) == boosting.to_bins(whole, boosting.bin_edges(whole[train]))).all()
