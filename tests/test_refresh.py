@@ -32,3 +32,24 @@ def test_refresh_never_groups_the_rebuilt_features(spark, odd_dir, tmp_path, mon
     monkeypatch.setattr(refresh, "write_batch", lambda table, rows, number: (plans.append(rows._jdf.queryExecution().optimizedPlan().toString()), write_batch(table, rows, number)))
     refresh.refresh_features(t, str(tmp_path / "features"), t.weekly_features, 1)
     assert "Join LeftOuter" in plans[0] and "Union" not in plans[0]
+
+
+def test_refresh_shuffles_stored_features_once(spark, odd_dir, tmp_path, monkeypatch):
+    """The shuffle by which their latest batch is found serves the join with the rebuilt ones; unaffected districts are left out before it."""
+    t, table, plans = Tables(spark, odd_dir), str(tmp_path / "features"), []
+    write_batch(table, refresh.features_of(t, t.weekly_features.limit(50)), 0)
+    monkeypatch.setattr(refresh, "write_batch", lambda _, rows, number: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), write_batch(table, rows, number)))
+    monkeypatch.setattr(refresh, "features_of", lambda t, deliveries, build=refresh.features_of: build(t, deliveries).hint("merge"))
+    refresh.refresh_features(t, table, t.weekly_features, 1)
+    stored = plans[0][plans[0].rindex("max(struct(batch"):]
+    assert "SortMergeJoin" in plans[0] and stored.index("REPARTITION_BY_COL") < stored.index("LeftSemi")
+    assert "coalesce" not in "".join(line for line in plans[0].splitlines() if "Exchange hashpartitioning" in line)
+
+
+def test_refresh_matches_rows_without_a_week(spark, odd_dir, tmp_path):
+    """Made-up deliveries whose week is missing: their features are found again and not added twice."""
+    t, table = Tables(spark, odd_dir), str(tmp_path / "features")
+    t.weekly_features = t.weekly_features.withColumn("week_start_date", F.when(F.month("week_start_date") > 1, F.col("week_start_date")))
+    write_batch(table, refresh.features_of(t, t.weekly_features), 0)
+    assert refresh.stored_features(spark, table).where("week_start_date is null").count() > 0
+    assert refresh.refresh_features(t, table, t.weekly_features, 1).count() == 0

refresh_feature_table: shuffle stored features once, by the key they are joined by

Symptom: refresh_feature_table shuffled more than five times what it read, and most of that was the stored feature table.
Evidence: stored features were shuffled to find each one's latest batch and again for the join, which allows for missing weeks and so had other keys; districts without new deliveries went along in the first shuffle.
Fix: both steps use one key that missing weeks have too, untouched districts are left out before it if there are at most 100,000 touched ones, and the latest batch is found in the order that the join needs.
Effect: at 1 GB of input CPU 945 -> 774 s, shuffle 6.13 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.19 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 740 -> 352 MB; at 6 GB of input CPU 4450 -> 3450 s, shuffle 37.17 -> 26.28 GB, spill 0.35 -> 0.37 GB, read 6.80 -> 7.29 GB, longest task 69 -> 66 s, peak JVM execution memory of a task 1678 -> 1678 MB; with hot keys, at 1 GB of input CPU 850 -> 720 s, shuffle 5.16 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.07 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 740 -> 302 MB.

@@ -6,17 +6,18 @@ refresh changed. The latest batch that has a row decides its value.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekcast.operators.joins import bounded_broadcast
 from weekcast.plans.pipelines import long_features
 from weekcast.sources.tables import Tables
 from weekcast.spec import KEY
 from weekcast.streaming.upserts import write_batch
 
-FEATURE_KEY = [*KEY, "feature"]
+FEATURE_KEY = ["district_id", "day", "feature"]
+# The day of a missing week; no date has it.
+NO_DAY = -(2**31)
 STORED = "district_id long, week_start_date date, feature string, old_value double, value double, batch int"
 # Smaller differences are rounding, not changes.
 ROUNDING = 1e-9
@@ -29,12 +30,24 @@ def features_of(t: Tables, deliveries: DataFrame) -> DataFrame:
     return long_features(own)
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """The rows with their week's day number in place of its date, so that those without a week can be joined too."""
+    return rows.withColumn("day", F.coalesce(F.unix_date("week_start_date"), F.lit(NO_DAY))).drop("week_start_date")
+
+
+def by_date(rows: DataFrame) -> DataFrame:
+    """The rows of ``by_day`` with the date besides the day number."""
+    return rows.withColumn("week_start_date", F.date_from_unix_date(F.nullif(F.col("day"), F.lit(NO_DAY))))
+
+
 def stored_features(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
     """Current rows of the table, or those that it had before the batch of number ``before``."""
     rows = spark.read.schema(STORED).parquet(table_dir)
     rows = rows if before is None else rows.where(F.col("batch") < before)
     # Shuffled first: combined where it is read, a whole file's features would be held in memory.
-    return rows.repartition(*FEATURE_KEY).groupBy(*FEATURE_KEY).agg(F.max_by("value", "batch").alias("value"))
+    # Spark sorts rows to find the greatest struct, and a join by the same key needs no further sort.
+    latest = by_day(rows).repartition(*FEATURE_KEY).groupBy(*FEATURE_KEY).agg(F.max(F.struct("batch", "value")).alias("_latest"))
+    return by_date(latest.select(*FEATURE_KEY, F.col("_latest.value").alias("value")))
 
 
 def refresh_features(t: Tables, table_dir: str, new: DataFrame, number: int) -> DataFrame:
@@ -44,12 +57,12 @@ def refresh_features(t: Tables, table_dir: str, new: DataFrame, number: int) ->
     rebuilt, as a whole, because a late reading changes gap fills before it and windows after it. A refresh reads
     earlier batches only and replaces its own, so running it again after a stop gives the same table.
     """
-    touched = new.select("district_id").distinct()
+    touched = bounded_broadcast(new.select("district_id").distinct())
     rebuilt = features_of(t, t.weekly_features.join(touched, "district_id", "left_semi"))
     stored = stored_features(t.spark, table_dir, number).join(touched, "district_id", "left_semi")
     # As a join, rebuilt features go straight to the shuffle; a grouping would first hold all of a task's features in memory.
-    old = stored.select(*[F.col(c).alias(f"_{c}") for c in FEATURE_KEY], F.col("value").alias("old_value"))
-    compared = rebuilt.join(old, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FEATURE_KEY]), "left")
-    changed = compared.select(*FEATURE_KEY, "old_value", "value").where("value is not null").where(F.col("old_value").isNull() | (F.abs(F.col("value") - F.col("old_value")) > ROUNDING))
+    # The stored ones are already dealt by its key.
+    compared = by_day(rebuilt).join(stored.select(*FEATURE_KEY, F.col("value").alias("old_value")), FEATURE_KEY, "left")
+    changed = by_date(compared).select(*KEY, "feature", "old_value", "value").where("value is not null").where(F.col("old_value").isNull() | (F.abs(F.col("value") - F.col("old_value")) > ROUNDING))
     write_batch(table_dir, changed, number)
     return t.spark.read.schema(STORED).parquet(table_dir).where(F.col("batch") == number).drop("batch")
