@@ -1,6 +1,9 @@
 """Tables built district by district shuffle their readings once."""
 
-from weekcast.plans import full_features, pipelines
+from pyspark.sql import functions as F
+
+from weekcast.plans import full_features, pipelines, surveillance
+from weekcast.sources.tables import Tables
 from weekcast.spec import READINGS
 
 
@@ -25,3 +28,13 @@ def test_sequence_dataset_shuffles_readings_by_district_only(spark, sf_small):
     plan = pipelines.build_sequence_dataset(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert dealt and not [line for line in dealt if "week_start_date" in line.split("hashpartitioning(")[1].split(")")[0]]
+
+
+def test_known_spans_shuffle_deliveries_once(spark, sf_small):
+    """They are dealt by district, as later steps need them; deliveries that come twice change nothing."""
+    t = Tables(spark, sf_small)
+    spans = surveillance.known_spans(t.weekly_cases.unionByName(t.weekly_cases), "reported_at", F.struct("total_cases"))
+    dealt = [line for line in spans._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert len(dealt) == 1 and "week_start_date" not in dealt[0]
+    once = surveillance.known_spans(t.weekly_cases, "reported_at", F.struct("total_cases"))
+    assert spans.exceptAll(once).isEmpty() and once.exceptAll(spans).isEmpty()
